@@ -1,0 +1,22 @@
+import pytest
+
+from isoframe.operators import genes as G
+from tests.oracle import assert_same
+
+CASES = [
+    (G.latest_gene_reports_job, G.LATEST_HITS_SQL),
+    (G.gene_status_job, G.GENE_STATUS_SQL),
+    (G.gene_lists_job, G.GENE_LISTS_SQL),
+    (G.gene_product_classes_job, G.GENE_PRODUCT_CLASSES_SQL),
+    (G.hit_cells_job, G.HIT_CELLS_SQL),
+    (G.gene_status_matrix_job, G.GENE_STATUS_MATRIX_SQL),
+    (G.gene_cols_aggregate_job, G.GENE_COLS_AGGREGATE_SQL),
+    (G.provenance_columns_job, G.PROVENANCE_COLUMNS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_sql(spark, request, folder, job, sql):
+    root = request.getfixturevalue(folder)
+    assert_same(job(spark, root), root, sql)
