@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Piece sizes (in k-mer start positions) for the staged cut, longest first.
-CUT_STAGES = (16384, 512, 64)
+CUT_STAGES = (2048, 128, 32)
 MAX_EXACT_K = 31
 
 
@@ -36,14 +36,19 @@ def _cut(df: DataFrame, seq: str, offset: str, k: int, size: int, keep: list[str
 
 def kmer_texts(df: DataFrame, seq: str, k: int, keep: list[str],
                pos_col: str = "pos") -> DataFrame:
-    """One row per k-mer start: ``keep`` columns, 0-based ``pos`` and ``kmer`` text."""
+    """One row per k-mer start: ``keep`` columns, 0-based ``pos`` and ``kmer`` text.
+
+    After the first cut the pieces are hash-repartitioned, so a sequence of
+    several megabases is split into k-mers by many tasks, not the one that
+    read it.
+    """
     cur = df.select(*keep, F.col(seq).alias("_seq"), F.lit(0).cast("bigint").alias("_off"))
-    longest = None
-    for size in CUT_STAGES:
-        if longest is not None and size >= longest:
-            continue
+    for i, size in enumerate(CUT_STAGES):
         cur = _cut(cur, "_seq", "_off", k, size, keep)
-        longest = size
+        if i == 0:
+            # Spread the pieces of one long sequence over many tasks; hashing
+            # on (keys, offset) keeps the placement deterministic on retries.
+            cur = cur.repartition(*keep, "_off")
     n_starts = F.length("_seq") - k + 1
     starts = F.when(n_starts > 0, F.sequence(F.lit(0), n_starts - 1)) \
         .otherwise(F.array().cast("array<int>"))
