@@ -1,106 +1,139 @@
-"""k-mer extraction as pure DataFrame expressions.
-
-``substring`` walks a string from its start, so taking every offset of a long
-contig directly is quadratic in its length. Sequences are therefore cut in
-stages into short overlapping pieces (k - 1 letters of overlap, so no k-mer is
-lost or repeated), and only the last, short pieces are split into k-mers. No
-explode carries the full sequence column onwards.
+"""Canonical k-mer codes of sequences.
 
 A k-mer over A, C, G, T of length k <= 31 is encoded exactly as a BIGINT in
 base 4 (A=0, C=1, G=2, T=3). Numeric order of the codes equals the code-point
 order of the texts, so the canonical k-mer (the smaller of a k-mer and its
 reverse complement) is simply the smaller code.
+
+Spark does the distribution: long sequences are cut into overlapping pieces
+(k - 1 letters of overlap, so no k-mer is lost or repeated) that are
+hash-repartitioned over many tasks, and the codes are exploded into rows
+with ``posexplode``. Inside each task the codes of a whole Arrow batch are
+computed with a vectorised rolling 2-bit encoding (``kmer_codes``), which
+costs a few operations per base where string slicing would allocate a string
+per k-mer.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Piece sizes (in k-mer start positions) for the staged cut, longest first.
-CUT_STAGES = (2048, 128, 32)
+PIECE = 16384            # k-mer starts per piece of a long sequence
 MAX_EXACT_K = 31
+_CHUNK_BASES = 1 << 21   # bases encoded at once inside a task (bounds memory)
+
+# Base codes for the encoding; every other byte marks an invalid position.
+_LUT = np.full(256, 4, dtype=np.int64)
+for _i, _b in enumerate(b"ACGT"):
+    _LUT[_b] = _i
+
+
+def _encode_chunk(data: np.ndarray, starts: np.ndarray, lens: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Canonical codes of all k-mers of the given rows; -1 where a k-mer is not ACGT."""
+    n = np.maximum(lens - k + 1, 0)
+    total = int(n.sum())
+    counts = n.astype(np.int32)
+    if total == 0:
+        return counts, np.empty(0, dtype=np.int64)
+    first = np.repeat(np.cumsum(n) - n, n)
+    pos = np.arange(total, dtype=np.int64) - first + np.repeat(starts, n)
+    fwd = np.zeros(total, dtype=np.int64)
+    rev = np.zeros(total, dtype=np.int64)
+    bad = np.zeros(total, dtype=bool)
+    for j in range(k):
+        v = _LUT[data[pos + j]]
+        bad |= v == 4
+        v &= 3
+        fwd = (fwd << 2) | v
+        rev |= (3 - v) << (2 * j)
+    codes = np.minimum(fwd, rev)
+    codes[bad] = -1
+    return counts, codes
+
+
+def _codes_array(seqs: pa.Array, k: int) -> pa.Array:
+    if isinstance(seqs, pa.ChunkedArray):
+        seqs = seqs.combine_chunks()
+    seqs = seqs.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(seqs.buffers()[1], dtype=np.int64)[seqs.offset:seqs.offset + len(seqs) + 1]
+    data = np.frombuffer(seqs.buffers()[2], dtype=np.uint8) if seqs.buffers()[2] is not None \
+        else np.empty(0, dtype=np.uint8)
+    starts, lens = offsets[:-1], np.diff(offsets)
+    all_counts, all_codes = [], []
+    row = 0
+    while row < len(lens):
+        end = row
+        bases = 0
+        while end < len(lens) and (end == row or bases + lens[end] <= _CHUNK_BASES):
+            bases += lens[end]
+            end += 1
+        c, v = _encode_chunk(data, starts[row:end], lens[row:end], k)
+        all_counts.append(c)
+        all_codes.append(v)
+        row = end
+    counts = np.concatenate(all_counts) if all_counts else np.empty(0, dtype=np.int32)
+    codes = np.concatenate(all_codes) if all_codes else np.empty(0, dtype=np.int64)
+    list_offsets = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), pa.array(codes, pa.int64()))
+
+
+def kmer_codes(seq: Column | str, k: int) -> Column:
+    """Array of canonical k-mer codes of one sequence, in position order (-1 = not ACGT).
+
+    ``seq`` must be upper case. Use it on sequences of bounded length (reads,
+    or pieces from ``sequence_pieces``).
+    """
+    if not 1 <= k <= MAX_EXACT_K:
+        raise ValueError(f"k must be within 1..{MAX_EXACT_K} for exact k-mer codes")
 
+    @F.arrow_udf("array<bigint>")
+    def codes(s: pa.Array) -> pa.Array:
+        return _codes_array(s, k)
 
-def _cut(df: DataFrame, seq: str, offset: str, k: int, size: int, keep: list[str]) -> DataFrame:
-    """Split ``seq`` into pieces holding ``size`` k-mer starts each."""
-    n_starts = F.length(F.col(seq)) - k + 1
-    parts = F.when(n_starts > 0, F.sequence(F.lit(0), F.ceil(n_starts / size).cast("int") - 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    exploded = df.select(*keep, F.col(seq), F.col(offset), F.explode(parts).alias("_part"))
-    return exploded.select(
-        *keep,
-        F.expr(f"substring({seq}, _part * {size} + 1, {size + k - 1})").alias(seq),
-        (F.col(offset) + F.col("_part") * size).alias(offset))
+    return codes(F.col(seq) if isinstance(seq, str) else seq)
 
 
-def kmer_texts(df: DataFrame, seq: str, k: int, keep: list[str],
-               pos_col: str = "pos") -> DataFrame:
-    """One row per k-mer start: ``keep`` columns, 0-based ``pos`` and ``kmer`` text.
+def sequence_pieces(df: DataFrame, seq: str, k: int, keep: list[str], piece: int = PIECE) -> DataFrame:
+    """Overlapping pieces of ``seq`` holding ``piece`` k-mer starts each.
 
-    After the first cut the pieces are hash-repartitioned, so a sequence of
-    several megabases is split into k-mers by many tasks, not the one that
-    read it.
+    Columns: ``keep``, ``_off`` (0-based start of the piece), ``_seq``. The
+    pieces are hash-repartitioned on (keys, offset), so one multi-megabase
+    sequence is spread over many tasks and placement is the same on retries.
     """
-    cur = df.select(*keep, F.col(seq).alias("_seq"), F.lit(0).cast("bigint").alias("_off"))
-    for i, size in enumerate(CUT_STAGES):
-        cur = _cut(cur, "_seq", "_off", k, size, keep)
-        if i == 0:
-            # Spread the pieces of one long sequence over many tasks; hashing
-            # on (keys, offset) keeps the placement deterministic on retries.
-            cur = cur.repartition(*keep, "_off")
-    n_starts = F.length("_seq") - k + 1
-    starts = F.when(n_starts > 0, F.sequence(F.lit(0), n_starts - 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    exploded = cur.select(*keep, "_seq", "_off", F.explode(starts).alias("_i"))
-    return exploded.select(
-        *keep,
-        (F.col("_off") + F.col("_i")).alias(pos_col),
-        F.expr(f"substring(_seq, _i + 1, {k})").alias("kmer"))
-
-
-def short_kmer_texts(df: DataFrame, seq: str, k: int, keep: list[str],
-                     pos_col: str = "pos") -> DataFrame:
-    """k-mers of short sequences (reads) in one explode, no staged cut."""
     n_starts = F.length(F.col(seq)) - k + 1
-    starts = F.when(n_starts > 0, F.sequence(F.lit(0), n_starts - 1)) \
+    parts = F.when(n_starts > 0, F.sequence(F.lit(0), F.ceil(n_starts / piece).cast("int") - 1)) \
         .otherwise(F.array().cast("array<int>"))
-    exploded = df.select(*keep, F.col(seq).alias("_seq"), F.explode(starts).alias("_i"))
-    return exploded.select(*keep, F.col("_i").cast("bigint").alias(pos_col),
-                           F.expr(f"substring(_seq, _i + 1, {k})").alias("kmer"))
-
-
-def is_acgt(kmer: Column) -> Column:
-    return F.length(F.translate(kmer, "ACGT", "")) == 0
-
-
-def revcomp(kmer: Column) -> Column:
-    return F.reverse(F.translate(kmer, "ACGT", "TGCA"))
-
-
-def canonical_text(kmer: Column) -> Column:
-    return F.least(kmer, revcomp(kmer))
-
-
-def encode(kmer: Column) -> Column:
-    """Exact base-4 code of an A/C/G/T text of length <= 31."""
-    return F.conv(F.translate(kmer, "ACGT", "0123"), 4, 10).cast("bigint")
+    exploded = df.select(*keep, F.col(seq).alias("_s"), F.explode(parts).alias("_part"))
+    pieces = exploded.select(
+        *keep, (F.col("_part").cast("bigint") * piece).alias("_off"),
+        F.expr(f"substring(_s, _part * {piece} + 1, {piece + k - 1})").alias("_seq"))
+    return pieces.repartition(*keep, "_off")
 
 
 def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],
                     short: bool = False, pos_col: str = "pos") -> DataFrame:
-    """Canonical A/C/G/T k-mers of ``seq`` as exact codes in column ``code``.
+    """One row per A/C/G/T k-mer of ``seq``: ``keep``, 0-based ``pos`` and ``code``.
 
-    ``seq`` must already be upper case. k-mers holding any other letter are
-    dropped.
+    ``seq`` must already be upper case. ``short=True`` skips the cut for
+    sequences that are short by nature (reads).
     """
-    if not 1 <= k <= MAX_EXACT_K:
-        raise ValueError(f"k must be within 1..{MAX_EXACT_K} for exact k-mer codes")
-    texts = (short_kmer_texts if short else kmer_texts)(df, seq, k, keep, pos_col)
-    return texts.where(is_acgt(F.col("kmer"))) \
-        .select(*keep, pos_col, encode(canonical_text(F.col("kmer"))).alias("code"))
+    if short:
+        base = df.select(*keep, F.lit(0).cast("bigint").alias("_off"), F.col(seq).alias("_seq"))
+    else:
+        base = sequence_pieces(df, seq, k, keep)
+    exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k)).alias("_i", "code"))
+    return exploded.where(F.col("code") >= 0) \
+        .select(*keep, (F.col("_off") + F.col("_i")).alias(pos_col), "code")
 
 
 def kmer_hash(code: Column) -> Column:
     """A well-mixed 64-bit hash of a k-mer code, for bottom-s sketches."""
     return F.xxhash64(code)
+
+
+def decode(code: int, k: int) -> str:
+    """Text of a k-mer code (for inspection and tests)."""
+    return "".join("ACGT"[(code >> (2 * (k - 1 - i))) & 3] for i in range(k))

@@ -9,11 +9,11 @@ Scale notes
 * Reads are never shuffled as text: exact copies share the same record key
   and fingerprint, so they collapse inside the per-read vote aggregation.
 * A bottom-s sketch needs the s smallest hashes of each isolate's distinct
-  k-mers. An approximate distinct count per isolate (HyperLogLog, partial
-  aggregation) sets a per-isolate hash threshold that keeps about
-  ``SKETCH_MARGIN * s`` hashes; only those are de-duplicated and ranked. An
-  isolate whose threshold kept fewer than s hashes is redone without one, so
-  the sketch is always exact.
+  k-mers. The isolate's number of k-mer positions (from contig lengths, no
+  k-mer pass) sets a hash threshold that keeps about ``SKETCH_MARGIN * s``
+  hashes, applied while the k-mers are made; only those are de-duplicated
+  and ranked. An isolate whose threshold kept fewer than s hashes is redone
+  without one, so the sketch is always exact.
 * Pairs sharing a sketch hash are found with a self join on the hash that is
   salted: every hash group is split into ``salt x salt`` sub-groups, so one
   hash held by most isolates is spread over many tasks.
@@ -45,11 +45,16 @@ def contig_kmers(records: DataFrame, k: int = DEFAULT_K, keep=("isolate",)) -> D
     return canonical_kmers(records, "seq", k, list(keep))
 
 
-def gene_kmers(ref: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """(ref_set, header, db, gene, length, pos, code) for every gene k-mer position."""
-    genes = gene_catalogue(ref).join(ref.select("ref_set", "header", "seq"), ["ref_set", "header"]) \
-        .withColumn("seq", clean_sequence(F.col("seq")))
-    return canonical_kmers(genes, "seq", k, ["ref_set", "header", "db", "gene", "length"])
+def gene_table(ref: DataFrame) -> DataFrame:
+    """Genes of the catalogue with a numeric id and their cleaned sequence."""
+    return (gene_catalogue(ref).join(ref.select("ref_set", "header", "seq"), ["ref_set", "header"])
+            .select(F.xxhash64("ref_set", "header").alias("gid"), "db", "gene", "length",
+                    clean_sequence(F.col("seq")).alias("seq")))
+
+
+def gene_kmers(genes: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """(gid, pos, code) for every gene k-mer position; only integers, cheap to broadcast."""
+    return canonical_kmers(genes, "seq", k, ["gid"])
 
 
 def taxon_owned_kmers(ref: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -71,22 +76,23 @@ def kmer_gene_screen(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K,
     containment = distinct gene k-mers present in the isolate / distinct gene
     k-mers; identity = 100 * containment^(1/k); coverage = share of gene
     positions under at least one present k-mer. A gene present under several
-    headers keeps its best-contained copy.
+    headers keeps its best-contained copy. The gene k-mer table is
+    reference-sized (it does not grow with the cohort) and is broadcast.
     """
-    gk = gene_kmers(ref, k)
-    gene_codes = gk.select("code").distinct()
-    present = (contig_kmers(records, k).join(F.broadcast(gene_codes), "code", "left_semi")
+    genes = gene_table(ref)
+    gk = materialise(gene_kmers(genes, k))
+    info = genes.select("gid", "db", "gene", "length").join(
+        gk.groupBy("gid").agg(F.countDistinct("code").alias("_gene_n")), "gid")
+    present = (contig_kmers(records, k).join(F.broadcast(gk.select("code").distinct()), "code", "left_semi")
                .select("isolate", "code").distinct())
     hits = present.join(F.broadcast(gk), "code")
-    per_gene_kmers = gk.groupBy("ref_set", "header").agg(F.countDistinct("code").alias("_gene_n"))
-    w = Window.partitionBy("isolate", "ref_set", "header").orderBy("pos")
-    positions = hits.select("isolate", "ref_set", "header", "db", "gene", "length", "pos", "code") \
-        .withColumn("_next", F.lead("pos").over(w)) \
-        .withColumn("_cov", F.when(F.col("_next").isNull(), F.lit(k))
+    w = Window.partitionBy("isolate", "gid").orderBy("pos")
+    covered = hits.withColumn("_next", F.lead("pos").over(w)) \
+        .withColumn("_cov", F.when(F.col("_next").isNull(), F.lit(k).cast("bigint"))
                     .otherwise(F.least(F.lit(k).cast("bigint"), F.col("_next") - F.col("pos"))))
-    per = positions.groupBy("isolate", "ref_set", "header", "db", "gene", "length").agg(
+    per = covered.groupBy("isolate", "gid").agg(
         F.countDistinct("code").alias("_present"), F.sum("_cov").alias("_covered"))
-    scored = per.join(per_gene_kmers, ["ref_set", "header"]).select(
+    scored = per.join(F.broadcast(info), "gid").select(
         "isolate", "db", "gene",
         (F.col("_present") / F.col("_gene_n")).alias("containment"),
         (F.col("_covered") * 100.0 / F.col("length")).alias("coverage"))
@@ -109,7 +115,7 @@ def _assign(votes: DataFrame, key: list[str]) -> DataFrame:
 def kmer_species_vote(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each contig goes to the taxid owning most of its k-mers; shares per isolate."""
     key = ["isolate", "file_path", "record_no"]
-    owned = taxon_owned_kmers(ref, k)
+    owned = materialise(taxon_owned_kmers(ref, k))
     kms = contig_kmers(records, k, key).join(F.broadcast(owned), "code")
     votes = kms.groupBy(*key, "taxid").agg(F.countDistinct("code").alias("votes"))
     assigned = _assign(votes, key)
@@ -125,7 +131,7 @@ def read_species_vote(reads: DataFrame, ref: DataFrame, k: int = DEFAULT_K) -> D
     """Each distinct read goes to the taxid owning most of its k-mers; shares per isolate."""
     key = READ_KEY + ["_fp1", "_fp2"]
     fp = read_fingerprint(reads)
-    owned = taxon_owned_kmers(ref, k)
+    owned = materialise(taxon_owned_kmers(ref, k))
     seqs = fp.select(*key, clean_sequence(F.col("seq")).alias("seq"))
     kms = canonical_kmers(seqs, "seq", k, key, short=True).join(F.broadcast(owned), "code")
     votes = kms.groupBy(*key, "taxid").agg(F.countDistinct("code").alias("votes"))
@@ -152,20 +158,31 @@ def _bottom(hashes: DataFrame, s: int) -> DataFrame:
     return hashes.distinct().withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= s)
 
 
-def bottom_sketches(hashes: DataFrame, s: int = DEFAULT_S, margin: float = SKETCH_MARGIN) -> DataFrame:
-    """The s smallest distinct hashes of every isolate: (isolate, h, rank)."""
-    est = hashes.groupBy("isolate").agg(F.approx_count_distinct("h", 0.02).alias("_n"))
+def bottom_sketches(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
+                    margin: float = SKETCH_MARGIN) -> DataFrame:
+    """The s smallest distinct k-mer hashes of every isolate: (isolate, h, rank).
+
+    The number of k-mer positions of an isolate bounds its distinct k-mers
+    from above, so a hash threshold keeping a ``margin * s / positions``
+    share of the hash range keeps about ``margin * s`` hashes of a genome
+    without repeats. The threshold is applied while the k-mers are made,
+    before any shuffle; the distinct-and-rank step then sees a few thousand
+    rows per isolate. An isolate left with fewer than s hashes (a very
+    repetitive assembly) is redone without a threshold, so the sketch is exact.
+    """
+    positions = records.groupBy("isolate").agg(
+        F.sum(F.greatest(F.col("length") - k + 1, F.lit(0))).alias("_n"))
     frac = F.least(F.lit(1.0), F.lit(margin * s) / F.greatest(F.col("_n"), F.lit(1)))
-    limits = est.select("isolate", frac.alias("_f"),
-                        F.when(frac >= 1.0, F.lit(None).cast("bigint"))
-                        .otherwise((F.lit(_SIGNED_MIN) + frac * F.lit(_HASH_SPAN)).cast("bigint")).alias("_t"))
-    kept = hashes.join(limits, "isolate").where(F.col("_t").isNull() | (F.col("h") <= F.col("_t"))) \
-        .select("isolate", "h")
-    first = _bottom(kept, s)
+    limits = positions.select(
+        "isolate", F.when(frac >= 1.0, F.lit(None).cast("bigint"))
+        .otherwise((F.lit(_SIGNED_MIN) + frac * F.lit(_HASH_SPAN)).cast("bigint")).alias("_t"))
+    kept = isolate_hashes(records, k).join(limits, "isolate") \
+        .where(F.col("_t").isNull() | (F.col("h") <= F.col("_t"))).select("isolate", "h")
+    first = materialise(_bottom(kept, s))
     counts = first.groupBy("isolate").agg(F.count(F.lit(1)).alias("_c"))
     short = limits.join(counts, "isolate", "left") \
         .where(F.col("_t").isNotNull() & (F.coalesce(F.col("_c"), F.lit(0)) < s)).select("isolate")
-    redo = _bottom(hashes.join(short, "isolate", "left_semi"), s)
+    redo = _bottom(isolate_hashes(records.join(short, "isolate", "left_semi"), k), s)
     return first.join(short, "isolate", "left_anti").unionByName(redo)
 
 
@@ -222,7 +239,7 @@ def mash_distance(j, k: int):
 
 def sketch_distances(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
                      salt: int = DEFAULT_SALT) -> DataFrame:
-    sketch = materialise(bottom_sketches(isolate_hashes(records, k), s))
+    sketch = bottom_sketches(records, k, s)
     return pair_jaccard(shared_pairs(sketch, salt), sketch_arrays(sketch), k) \
         .select("a", "b", "jaccard", "distance")
 
@@ -291,14 +308,16 @@ def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s
     checked on the exact k-mer sets.
     """
     j_needed = jaccard_for_distance(t, k)
-    kmer_sets = materialise(contig_kmers(records, k).select("isolate", "code").distinct())
-    hashes = kmer_sets.select("isolate", kmer_hash(F.col("code")).alias("h"))
-    sketch = materialise(bottom_sketches(hashes, s))
+    sketch = bottom_sketches(records, k, s)
     est = pair_jaccard(shared_pairs(sketch), sketch_arrays(sketch), k)
-    candidates = est.where(F.col("jaccard") >= max(0.0, j_needed - candidate_margin)).select("a", "b")
+    candidates = materialise(
+        est.where(F.col("jaccard") >= max(0.0, j_needed - candidate_margin)).select("a", "b"))
+    involved = candidates.select(F.col("a").alias("isolate")).union(candidates.select(F.col("b"))).distinct()
+    kmer_sets = contig_kmers(records.join(involved, "isolate", "left_semi"), k) \
+        .select("isolate", "code").distinct()
     exact = exact_jaccard(candidates, kmer_sets)
     edges = exact.where(mash_distance(F.col("jaccard"), k) <= t).select("a", "b")
-    vertices = kmer_sets.select("isolate").distinct()
+    vertices = records.select("isolate").distinct()
     labels = connected_components(vertices, edges)
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(size, "label").select("isolate", F.col("label").alias("cluster_id"), "size")
