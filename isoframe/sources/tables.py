@@ -53,3 +53,12 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def table_glob(root: str, name: str) -> str:
+    """A path pattern matching exactly one table's dataset (a file or a folder).
+
+    Streaming file sources need a folder or a pattern; this lets one landed
+    Parquet file be streamed as well as a landing folder.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
