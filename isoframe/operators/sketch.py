@@ -208,8 +208,9 @@ def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
 
 
 def sketch_arrays(sketch: DataFrame) -> DataFrame:
-    """One sorted hash array per isolate (s values, bounded by the sketch size)."""
-    return sketch.groupBy("isolate").agg(F.array_sort(F.collect_list("h")).alias("hs"))
+    """One sorted hash array per isolate (s values, bounded by the sketch size) and its largest hash."""
+    return sketch.groupBy("isolate").agg(F.array_sort(F.collect_list("h")).alias("hs"),
+                                         F.max("h").alias("mx"))
 
 
 def pair_jaccard(pairs: DataFrame, arrays: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -219,10 +220,12 @@ def pair_jaccard(pairs: DataFrame, arrays: DataFrame, k: int = DEFAULT_K) -> Dat
     each sketch holds *all* of its set's hashes, so the estimate is
     |A' n B'| / |A' u B'| over those cut sketches.
     """
-    a = arrays.select(F.col("isolate").alias("a"), F.col("hs").alias("ha"))
-    b = arrays.select(F.col("isolate").alias("b"), F.col("hs").alias("hb"))
+    a = arrays.select(F.col("isolate").alias("a"), F.col("hs").alias("ha"), F.col("mx").alias("ma"))
+    b = arrays.select(F.col("isolate").alias("b"), F.col("hs").alias("hb"), F.col("mx").alias("mb"))
+    # The cut comes from the stored maxima: the optimizer inlines it into the
+    # lambdas, where an array_max would be re-evaluated for every element.
     joined = pairs.join(a, "a").join(b, "b")
-    t = F.least(F.array_max("ha"), F.array_max("hb"))
+    t = F.least(F.col("ma"), F.col("mb"))
     ca = F.filter("ha", lambda x: x <= t)
     cb = F.filter("hb", lambda x: x <= t)
     inter = F.size(F.array_intersect(ca, cb))
