@@ -208,29 +208,25 @@ def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
 
 
 def sketch_arrays(sketch: DataFrame) -> DataFrame:
-    """One sorted hash array per isolate (s values, bounded by the sketch size) and its largest hash."""
-    return sketch.groupBy("isolate").agg(F.array_sort(F.collect_list("h")).alias("hs"),
-                                         F.max("h").alias("mx"))
+    """One sorted hash array per isolate (s values, bounded by the sketch size)."""
+    return sketch.groupBy("isolate").agg(F.array_sort(F.collect_list("h")).alias("hs"))
 
 
-def pair_jaccard(pairs: DataFrame, arrays: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Bottom-s Jaccard estimate per pair.
+def pair_jaccard(pairs: DataFrame, arrays: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S) -> DataFrame:
+    """Bottom-s Jaccard estimate per pair (Ondov et al., 2016).
 
-    Both sketches are cut at t = the smaller of their largest hashes; below t
-    each sketch holds *all* of its set's hashes, so the estimate is
-    |A' n B'| / |A' u B'| over those cut sketches.
+    The s smallest hashes of the union of both sketches stand for a random
+    sample of the union of both k-mer sets; the estimate is the share of them
+    found in both sketches. When both sketches hold every k-mer of their
+    isolate and s covers the union, the estimate is the exact Jaccard index.
+    Only built-in array functions are used (no lambdas), O(s log s) per pair.
     """
-    a = arrays.select(F.col("isolate").alias("a"), F.col("hs").alias("ha"), F.col("mx").alias("ma"))
-    b = arrays.select(F.col("isolate").alias("b"), F.col("hs").alias("hb"), F.col("mx").alias("mb"))
-    # The cut comes from the stored maxima: the optimizer inlines it into the
-    # lambdas, where an array_max would be re-evaluated for every element.
+    a = arrays.select(F.col("isolate").alias("a"), F.col("hs").alias("ha"))
+    b = arrays.select(F.col("isolate").alias("b"), F.col("hs").alias("hb"))
     joined = pairs.join(a, "a").join(b, "b")
-    t = F.least(F.col("ma"), F.col("mb"))
-    ca = F.filter("ha", lambda x: x <= t)
-    cb = F.filter("hb", lambda x: x <= t)
-    inter = F.size(F.array_intersect(ca, cb))
-    union = F.size(ca) + F.size(cb) - inter
-    j = inter / union
+    union_s = F.slice(F.array_sort(F.array_union("ha", "hb")), 1, s)
+    inter = F.size(F.array_intersect(union_s, F.array_intersect("ha", "hb")))
+    j = inter / F.size(union_s)
     return joined.select("a", "b", j.alias("jaccard")).where(F.col("jaccard") > 0) \
         .withColumn("distance", mash_distance(F.col("jaccard"), k))
 
@@ -243,7 +239,7 @@ def mash_distance(j, k: int):
 def sketch_distances(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
                      salt: int = DEFAULT_SALT) -> DataFrame:
     sketch = bottom_sketches(records, k, s)
-    return pair_jaccard(shared_pairs(sketch, salt), sketch_arrays(sketch), k) \
+    return pair_jaccard(shared_pairs(sketch, salt), sketch_arrays(sketch), k, s) \
         .select("a", "b", "jaccard", "distance")
 
 
@@ -312,7 +308,7 @@ def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s
     """
     j_needed = jaccard_for_distance(t, k)
     sketch = bottom_sketches(records, k, s)
-    est = pair_jaccard(shared_pairs(sketch), sketch_arrays(sketch), k)
+    est = pair_jaccard(shared_pairs(sketch), sketch_arrays(sketch), k, s)
     candidates = materialise(
         est.where(F.col("jaccard") >= max(0.0, j_needed - candidate_margin)).select("a", "b"))
     involved = candidates.select(F.col("a").alias("isolate")).union(candidates.select(F.col("b"))).distinct()
@@ -326,6 +322,47 @@ def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s
     return labels.join(size, "label").select("isolate", F.col("label").alias("cluster_id"), "size")
 
 
+# --- stale matrix check ------------------------------------------------------
+
+TIP_SUFFIX = "_contigs.fa"   # suffix of the assembly links a matrix names its tips by
+
+
+def matrix_tip_names(lines: DataFrame, suffix: str = TIP_SUFFIX) -> DataFrame:
+    """Names of a written square distance matrix from its text lines (``value``).
+
+    Every data row starts with its tip name, so the names come from the first
+    field of each row, not from the one header line: the work is spread over
+    the rows like any text scan. The header is the line whose first field is
+    empty (it starts with a tab) or is not followed by a number.
+    """
+    fields = F.split(F.regexp_replace(F.col("value"), "\r$", ""), "\t")
+    first, second = F.element_at(fields, 1), F.element_at(fields, 2)
+    is_row = (F.length(first) > 0) & second.rlike("^-?[0-9.eE+-]+$")
+    return lines.where(is_row).select(F.regexp_replace(first, suffix.replace(".", "\\.") + "$", "")
+                                      .alias("isolate")).distinct()
+
+
+def stale_distance_names(matrix_names: DataFrame, current: DataFrame) -> DataFrame:
+    """Compare the names of a previous distance matrix with the current isolates.
+
+    One row per name in either set, with ``in_matrix``, ``in_current`` and
+    ``differs``; the matrix is stale (set it aside and rebuild) when any row
+    differs, see ``is_stale``. The comparison is one full outer join on the
+    name, so it is spread over the cluster however many isolates there are.
+    """
+    m = matrix_names.select("isolate").distinct().withColumn("in_matrix", F.lit(True))
+    c = current.select("isolate").distinct().withColumn("in_current", F.lit(True))
+    both = m.join(c, "isolate", "full").select(
+        "isolate", F.coalesce("in_matrix", F.lit(False)).alias("in_matrix"),
+        F.coalesce("in_current", F.lit(False)).alias("in_current"))
+    return both.withColumn("differs", F.col("in_matrix") != F.col("in_current"))
+
+
+def is_stale(compared: DataFrame) -> bool:
+    """True when some name is in only one of the two sets (stops at the first one)."""
+    return compared.where(F.col("differs")).limit(1).count() > 0
+
+
 # --- jobs over a table folder -------------------------------------------------
 
 def _records(spark, root):
@@ -354,3 +391,11 @@ def nearest_isolates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return distance_clusters(_records(spark, root))
+
+
+def stale_distance_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Names a matrix built from the landed assemblies carries, against the
+    manifest's isolates that have a contigs path now."""
+    built_from = read_table(spark, root, "contig_seqs").select("isolate")
+    current = read_table(spark, root, "isolate_manifest").where(F.col("path_contigs").isNotNull())
+    return stale_distance_names(built_from, current.select("isolate"))

@@ -68,22 +68,26 @@ def fastq_records(path: str):
             yield n, _strip_eol(head)[1:].rstrip("\r"), _strip_eol(seq).rstrip("\r"), _strip_eol(qual).rstrip("\r")
 
 
+def _sequence(lines: list[str]) -> str:
+    """Sequence lines as written (their own ``\n`` or ``\r\n`` breaks), without the final break."""
+    text = "".join(lines)
+    return text[:-2] if text.endswith("\r\n") else text[:-1] if text.endswith("\n") else text
+
+
 def fasta_records(path: str):
-    """(record_no, header, seq) of one FASTA file; sequence line breaks are kept."""
+    """(record_no, header, seq) of one FASTA file; line breaks inside a sequence are kept."""
     with open_text(path) as f:
         n, header, lines = 0, None, []
         for line in f:
             if line.startswith(">"):
                 if header is not None:
-                    yield n, header, "\n".join(lines)
+                    yield n, header, _sequence(lines)
                 n += 1
                 header, lines = _strip_eol(line)[1:].rstrip("\r"), []
-            elif header is not None:
-                body = _strip_eol(line)
-                if body:
-                    lines.append(body)
+            elif header is not None and line.strip("\r\n"):
+                lines.append(line)
         if header is not None:
-            yield n, header, "\n".join(lines)
+            yield n, header, _sequence(lines)
 
 
 class _FileReader(DataSourceReader):
@@ -181,7 +185,8 @@ def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
     A final line break does not make an empty last line; a carriage return
     before a line feed is removed.
     """
-    text = spark.read.option("wholetext", True).text(_paths(files)) \
+    # ``text()`` sets its own ``wholetext`` keyword, so it is given there.
+    text = spark.read.text(_paths(files), wholetext=True) \
         .select(_plain_path(F.col("_metadata.file_path")).alias("_file"), "value")
     lines = text.select(
         "_file", F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)).alias("_i", "line"))
