@@ -129,9 +129,42 @@ def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],
         .select(*keep, (F.col("_off") + F.col("_i")).alias(pos_col), "code")
 
 
-def kmer_hash(code: Column) -> Column:
-    """A well-mixed 64-bit hash of a k-mer code, for bottom-s sketches."""
-    return F.xxhash64(code)
+def mix64(codes: np.ndarray) -> np.ndarray:
+    """A well-mixed signed 64-bit hash of k-mer codes (the splitmix64 finaliser)."""
+    z = codes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (z ^ (z >> np.uint64(31))).view(np.int64)
+
+
+def _hashes_array(seqs: pa.Array, limits: pa.Array, k: int) -> pa.Array:
+    codes = _codes_array(seqs, k)
+    offsets = codes.offsets.to_numpy()
+    values = codes.values.to_numpy(zero_copy_only=False)
+    if isinstance(limits, pa.ChunkedArray):
+        limits = limits.combine_chunks()
+    lim = limits.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
+    h = mix64(values)
+    keep = (values >= 0) & (h <= np.repeat(lim, np.diff(offsets)))
+    kept_before = np.concatenate([[0], np.cumsum(keep, dtype=np.int64)])
+    return pa.ListArray.from_arrays(pa.array(kept_before[offsets].astype(np.int32), pa.int32()),
+                                    pa.array(h[keep], pa.int64()))
+
+
+def kmer_hashes_below(seq: Column | str, limit: Column, k: int) -> Column:
+    """Hashes (``mix64``) of the A/C/G/T canonical k-mers of ``seq`` that are <= ``limit``.
+
+    A NULL limit keeps every hash. Thresholding inside the Arrow batch means
+    only the hashes a bottom-s sketch can use ever become rows.
+    """
+    if not 1 <= k <= MAX_EXACT_K:
+        raise ValueError(f"k must be within 1..{MAX_EXACT_K} for exact k-mer codes")
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(s: pa.Array, t: pa.Array) -> pa.Array:
+        return _hashes_array(s, t, k)
+
+    return hashes(F.col(seq) if isinstance(seq, str) else seq, limit)
 
 
 def decode(code: int, k: int) -> str:

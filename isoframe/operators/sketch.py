@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isoframe.functions.kmers import canonical_kmers, kmer_hash
+from isoframe.functions.kmers import canonical_kmers, kmer_hashes_below, sequence_pieces
 from isoframe.operators.catalogue import TAXA_SET, gene_catalogue
 from isoframe.operators.qc import READ_KEY, clean_sequence, contig_records, read_fingerprint
 from isoframe.session import checkpoint_root
@@ -148,9 +148,18 @@ def read_species_vote(reads: DataFrame, ref: DataFrame, k: int = DEFAULT_K) -> D
 
 # --- sketches and distances ---------------------------------------------------
 
-def isolate_hashes(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """(isolate, h) for every k-mer occurrence (not yet distinct)."""
-    return contig_kmers(records, k).select("isolate", kmer_hash(F.col("code")).alias("h"))
+def isolate_hashes(records: DataFrame, k: int = DEFAULT_K, limits: DataFrame | None = None) -> DataFrame:
+    """(isolate, h): k-mer hashes of each isolate, only those <= its limit ``_t`` when given.
+
+    Long contigs are cut into pieces first; hashing and the threshold run in
+    the same Arrow batch, so dropped hashes never become rows.
+    """
+    with_limit = records.select("isolate", "seq") if limits is None else \
+        records.select("isolate", "seq").join(limits.select("isolate", "_t"), "isolate")
+    if limits is None:
+        with_limit = with_limit.withColumn("_t", F.lit(None).cast("bigint"))
+    pieces = sequence_pieces(with_limit, "seq", k, ["isolate", "_t"])
+    return pieces.select("isolate", F.explode(kmer_hashes_below(F.col("_seq"), F.col("_t"), k)).alias("h"))
 
 
 def _bottom(hashes: DataFrame, s: int) -> DataFrame:
@@ -176,14 +185,15 @@ def bottom_sketches(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
     limits = positions.select(
         "isolate", F.when(frac >= 1.0, F.lit(None).cast("bigint"))
         .otherwise((F.lit(_SIGNED_MIN) + frac * F.lit(_HASH_SPAN)).cast("bigint")).alias("_t"))
-    kept = isolate_hashes(records, k).join(limits, "isolate") \
-        .where(F.col("_t").isNull() | (F.col("h") <= F.col("_t"))).select("isolate", "h")
+    kept = isolate_hashes(records, k, limits)
     first = materialise(_bottom(kept, s))
     counts = first.groupBy("isolate").agg(F.count(F.lit(1)).alias("_c"))
     short = limits.join(counts, "isolate", "left") \
         .where(F.col("_t").isNotNull() & (F.coalesce(F.col("_c"), F.lit(0)) < s)).select("isolate")
     redo = _bottom(isolate_hashes(records.join(short, "isolate", "left_semi"), k), s)
-    return first.join(short, "isolate", "left_anti").unionByName(redo)
+    # The sketch (s rows per isolate) feeds both the pair join and the arrays;
+    # written once, the k-mer pass and the redo are not repeated for each use.
+    return materialise(first.join(short, "isolate", "left_anti").unionByName(redo))
 
 
 def materialise(df: DataFrame) -> DataFrame:

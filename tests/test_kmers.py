@@ -46,3 +46,27 @@ def test_short_path_equals_cut_path(spark):
     a = sorted(tuple(r) for r in kmers.canonical_kmers(df, "seq", 21, ["id"], short=True).collect())
     b = sorted(tuple(r) for r in kmers.canonical_kmers(df, "seq", 21, ["id"]).collect())
     assert a == b and len(a) > 0
+
+
+def test_hashes_below_limit_match_brute_force(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    rnd = random.Random(9)
+    seqs = ["", "ACGTN" * 10] + ["".join(rnd.choice("ACGTN") for _ in range(rnd.randint(0, 300))) for _ in range(20)]
+    limits = [None if i % 3 == 0 else rnd.randint(-2**63, 2**63 - 1) for i in range(len(seqs))]
+    k = 7
+    df = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(zip(seqs, limits))], "id INT, seq STRING, t BIGINT")
+    got = {r.id: sorted(r.h) for r in df.select("id", kmers.kmer_hashes_below(F.col("seq"), F.col("t"), k).alias("h"))
+           .collect()}
+    for i, s in enumerate(seqs):
+        codes = np.array([kmers_code(w) for _, w in brute(s, k)], dtype=np.int64)
+        hs = kmers.mix64(codes) if len(codes) else np.empty(0, dtype=np.int64)
+        want = sorted(int(h) for h in hs if limits[i] is None or h <= limits[i])
+        assert got[i] == want, i
+
+
+def kmers_code(w):
+    c = 0
+    for ch in w:
+        c = c * 4 + "ACGT".index(ch)
+    return c
