@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from isoframe.functions.kmers import canonical_kmers, kmer_hashes_below, sequence_pieces
 from isoframe.operators.catalogue import TAXA_SET, gene_catalogue
 from isoframe.operators.qc import READ_KEY, clean_sequence, contig_records, read_fingerprint
-from isoframe.session import checkpoint_root
+from isoframe.session import materialise
 from isoframe.sources.tables import read_table
 
 DEFAULT_K = 21
@@ -196,12 +196,6 @@ def bottom_sketches(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
     return materialise(first.join(short, "isolate", "left_anti").unionByName(redo))
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
     """Distinct isolate pairs (a < b) sharing at least one sketch hash.
 

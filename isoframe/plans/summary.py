@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from isoframe.functions.text import double_text, py_list_text
 from isoframe.operators import genes, manifest, qc, species, typing
-from isoframe.session import scratch_path
+from isoframe.session import materialise, scratch_path
 from isoframe.sources.tables import Tables
 
 NO_INPUT = "No input file"
@@ -90,11 +90,15 @@ def gene_cells(latest: DataFrame, detail: str) -> DataFrame:
     return genes.status_cells(latest).unionByName(list_cells)
 
 
-def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None = None) -> DataFrame:
-    """All long cells of the cohort table; ``isolates`` restricts every input first."""
+def _only(isolates: DataFrame | None):
     def only(df: DataFrame) -> DataFrame:
         return df if isolates is None else df.join(isolates, "isolate", "left_semi")
+    return only
 
+
+def shared_cells(t: Tables, isolates: DataFrame | None = None) -> DataFrame:
+    """Long cells of every block but the genes: the same in both cohort tables."""
+    only = _only(isolates)
     man = only(t.isolate_manifest)
     nulled = manifest.path_nulling(man, t.file_listing)
     report = only(t.taxon_report)
@@ -110,7 +114,6 @@ def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None =
         typing.serovar_first(only(t.typer_reports)).select(
             "isolate", F.lit("sistr_serovar").alias("cell_key"), F.col("serovar").alias("cell_value")),
         typing.cluster_melt(only(t.cluster_reports)).select("isolate", "cell_key", "cell_value"),
-        gene_cells(genes.latest_reports(only(t.gene_hits)), detail),
     ]
     cells = blocks[0]
     for b in blocks[1:]:
@@ -118,13 +121,18 @@ def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None =
     return cells
 
 
-def cohort_summary(t: Tables, detail: str = "full", isolates: DataFrame | None = None) -> DataFrame:
+def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None = None) -> DataFrame:
+    """All long cells of the cohort table; ``isolates`` restricts every input first."""
+    latest = genes.latest_reports(_only(isolates)(t.gene_hits))
+    return shared_cells(t, isolates).unionByName(gene_cells(latest, detail))
+
+
+def fold_summary(t: Tables, cells: DataFrame, isolates: DataFrame | None = None) -> DataFrame:
     """One row per manifest isolate: final species call, key metrics and all cells.
 
     Columns: isolate, final_call, n_contigs, total_bp, n50, n_reads,
     yield_bases, n_cells, cells MAP<STRING,STRING>.
     """
-    cells = summary_cells(t, detail, isolates)
     ids = t.isolate_manifest.select("isolate").distinct()
     if isolates is not None:
         ids = ids.join(isolates, "isolate", "left_semi")
@@ -145,6 +153,24 @@ def cohort_summary(t: Tables, detail: str = "full", isolates: DataFrame | None =
         F.coalesce(F.size(m), F.lit(0)).cast("bigint").alias("n_cells"), "cells")
 
 
+def cohort_summary(t: Tables, detail: str = "full", isolates: DataFrame | None = None) -> DataFrame:
+    """One cohort table (``detail`` 'full' or 'simple'), see ``fold_summary``."""
+    return fold_summary(t, summary_cells(t, detail, isolates), isolates)
+
+
+def both_summaries(t: Tables, isolates: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The detailed and the simplified table, sharing one computation of their common parts.
+
+    The non-gene cells and the latest gene reports are written once (reliable
+    checkpoint) and read by both tables, so the largest inputs (reads,
+    contigs) are scanned and aggregated once per run, not once per table.
+    """
+    base = materialise(shared_cells(t, isolates))
+    latest = materialise(genes.latest_reports(_only(isolates)(t.gene_hits)))
+    return {name: fold_summary(t, base.unionByName(gene_cells(latest, detail)), isolates)
+            for detail, name in (("full", "detailed"), ("simple", "simplified"))}
+
+
 def cell_keys(summary: DataFrame) -> list[str]:
     """Sorted distinct cell keys (bounded by catalogue and schemes, not by the cohort)."""
     keys = summary.select(F.explode(F.map_keys("cells")).alias("k")).distinct()
@@ -188,8 +214,7 @@ def cohort_run(spark: SparkSession, root: str, out: str, on_duplicates: str = "s
     else:
         manifest.duplicate_isolates(t.isolate_manifest).write.mode("overwrite").parquet(f"{out}/duplicates")
     paths = {}
-    for detail, name in (("full", "detailed"), ("simple", "simplified")):
-        summary = cohort_summary(t, detail)
+    for name, summary in both_summaries(t).items():
         write_summary(summary, f"{out}/{name}")
         written = spark.read.parquet(f"{out}/{name}")
         write_wide_csv(written, f"{out}/{name}_csv")

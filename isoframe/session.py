@@ -56,3 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df):
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used for intermediates that several later steps read: they are computed
+    once, and a lost executor re-reads them instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

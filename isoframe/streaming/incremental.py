@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoframe.plans.summary import cohort_summary
+from isoframe.plans.summary import both_summaries
 from isoframe.session import checkpoint_root
 from isoframe.sources.tables import SCHEMAS, Tables
 from isoframe.streaming.upsert import read_if_exists, replace_keys
@@ -68,8 +68,7 @@ def refresh_summaries(spark: SparkSession, root: str, out: str) -> DataFrame:
     changed = changed_isolates(current, previous).checkpoint(eager=True)
     manifest_ids = t.isolate_manifest.select("isolate").distinct()
     gone = changed.join(manifest_ids, "isolate", "left_anti")
-    for detail, name in (("full", "detailed"), ("simple", "simplified")):
-        fresh = cohort_summary(t, detail, changed)
+    for name, fresh in both_summaries(t, changed).items():
         replace_keys(fresh, f"{out}/{name}", ["isolate"], delete=gone)
     current.write.mode("overwrite").parquet(f"{out}/digests")
     return changed
