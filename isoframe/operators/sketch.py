@@ -403,3 +403,53 @@ def stale_distance_names_job(spark: SparkSession, root: str) -> DataFrame:
     built_from = read_table(spark, root, "contig_seqs").select("isolate")
     current = read_table(spark, root, "isolate_manifest").where(F.col("path_contigs").isNotNull())
     return stale_distance_names(built_from, current.select("isolate"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+def _kmer_rows_sql(source: str, cols: str, k: int = DEFAULT_K, piece: int = 512) -> str:
+    """Canonical A/C/G/T k-mers of ``s`` for every row of ``source``, with ``cols`` kept.
+
+    Sequences are cut into pieces of ``piece`` k-mer starts (k - 1 letters of
+    overlap) first: a substring at a far offset of a long text is costly.
+    """
+    return f"""SELECT {cols}, least(w, reverse(translate(w, 'ACGT', 'TGCA'))) AS km
+  FROM (SELECT {cols}, substr(ps, i, {k}) AS w
+        FROM (SELECT {cols}, ps, unnest(generate_series(1, least({piece}, length(ps) - {k - 1}))) AS i
+              FROM (SELECT {cols}, substr(s, p * {piece} + 1, {piece + k - 1}) AS ps
+                    FROM (SELECT *, unnest(generate_series(0, (length(s) - 1) // {piece})) AS p FROM {source}))))
+  WHERE length(w) = {k} AND translate(w, 'ACGT', '') = ''"""
+
+
+_CLEAN_SQL = "upper(replace(replace(seq, chr(13), ''), chr(10), ''))"
+
+_OWNED_KMERS_SQL = f"""
+taxa AS (SELECT CAST(split_part(header, '|', 2) AS BIGINT) AS taxid, {_CLEAN_SQL} AS s
+         FROM ref_seqs WHERE ref_set = 'taxa'),
+taxon_kmers AS (SELECT DISTINCT taxid, km FROM ({_kmer_rows_sql('taxa', 'taxid')})),
+owned AS (SELECT km, min(taxid) AS taxid FROM taxon_kmers GROUP BY km HAVING count(DISTINCT taxid) = 1)"""
+
+
+def _vote_sql(recs: str, key: str, count_name: str) -> str:
+    return f"""
+WITH {_OWNED_KMERS_SQL},
+recs AS ({recs}),
+seq_kmers AS ({_kmer_rows_sql('recs', key)}),
+votes AS (SELECT {key}, taxid, count(DISTINCT km) AS votes FROM seq_kmers JOIN owned USING (km) GROUP BY ALL),
+assigned AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY votes DESC, taxid) AS rn
+                            FROM votes) WHERE rn = 1),
+per AS (SELECT r.isolate, a.taxid, count(*) AS n FROM recs r LEFT JOIN assigned a USING ({key}) GROUP BY ALL),
+tot AS (SELECT isolate, count(*) AS total FROM recs GROUP BY isolate)
+SELECT isolate, taxid, CAST(n AS BIGINT) AS {count_name}, CAST(n AS DOUBLE) * 100.0 / total AS pct
+FROM per JOIN tot USING (isolate)
+"""
+
+
+KMER_SPECIES_VOTE_SQL = _vote_sql(
+    f"SELECT isolate, file_path, record_no, {_CLEAN_SQL} AS s FROM (SELECT DISTINCT * FROM contig_seqs)",
+    "isolate, file_path, record_no", "n_contigs")
+
+READ_SPECIES_VOTE_SQL = _vote_sql(
+    f"SELECT isolate, file_path, mate, record_no, read_name, qual, {_CLEAN_SQL} AS s "
+    "FROM (SELECT DISTINCT * FROM read_records)",
+    "isolate, file_path, mate, record_no, read_name, qual, s", "n_reads")
