@@ -408,15 +408,15 @@ def stale_distance_names_job(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 def _kmer_rows_sql(source: str, cols: str, k: int = DEFAULT_K, piece: int = 512) -> str:
-    """Canonical A/C/G/T k-mers of ``s`` for every row of ``source``, with ``cols`` kept.
+    """Canonical A/C/G/T k-mers (``km``, 0-based ``pos``) of ``s`` for every row of ``source``.
 
     Sequences are cut into pieces of ``piece`` k-mer starts (k - 1 letters of
     overlap) first: a substring at a far offset of a long text is costly.
     """
-    return f"""SELECT {cols}, least(w, reverse(translate(w, 'ACGT', 'TGCA'))) AS km
-  FROM (SELECT {cols}, substr(ps, i, {k}) AS w
-        FROM (SELECT {cols}, ps, unnest(generate_series(1, least({piece}, length(ps) - {k - 1}))) AS i
-              FROM (SELECT {cols}, substr(s, p * {piece} + 1, {piece + k - 1}) AS ps
+    return f"""SELECT {cols}, pos, least(w, reverse(translate(w, 'ACGT', 'TGCA'))) AS km
+  FROM (SELECT {cols}, p * {piece} + i - 1 AS pos, substr(ps, i, {k}) AS w
+        FROM (SELECT {cols}, p, ps, unnest(generate_series(1, least({piece}, length(ps) - {k - 1}))) AS i
+              FROM (SELECT {cols}, p, substr(s, p * {piece} + 1, {piece + k - 1}) AS ps
                     FROM (SELECT *, unnest(generate_series(0, (length(s) - 1) // {piece})) AS p FROM {source}))))
   WHERE length(w) = {k} AND translate(w, 'ACGT', '') = ''"""
 
@@ -434,7 +434,7 @@ def _vote_sql(recs: str, key: str, count_name: str) -> str:
     return f"""
 WITH {_OWNED_KMERS_SQL},
 recs AS ({recs}),
-seq_kmers AS ({_kmer_rows_sql('recs', key)}),
+seq_kmers AS (SELECT {key}, km FROM ({_kmer_rows_sql('recs', key)})),
 votes AS (SELECT {key}, taxid, count(DISTINCT km) AS votes FROM seq_kmers JOIN owned USING (km) GROUP BY ALL),
 assigned AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY votes DESC, taxid) AS rn
                             FROM votes) WHERE rn = 1),
@@ -453,3 +453,43 @@ READ_SPECIES_VOTE_SQL = _vote_sql(
     f"SELECT isolate, file_path, mate, record_no, read_name, qual, {_CLEAN_SQL} AS s "
     "FROM (SELECT DISTINCT * FROM read_records)",
     "isolate, file_path, mate, record_no, read_name, qual, s", "n_reads")
+
+KMER_GENE_SCREEN_SQL = f"""
+WITH genes AS (SELECT ref_set, header, split_part(header, '~~~', 1) AS db, split_part(header, '~~~', 2) AS gene,
+                      length(seq) AS glen, {_CLEAN_SQL} AS s
+               FROM ref_seqs WHERE ref_set <> 'taxa'),
+gene_kmers AS ({_kmer_rows_sql('genes', 'ref_set, header')}),
+recs AS (SELECT isolate, {_CLEAN_SQL} AS s FROM (SELECT DISTINCT * FROM contig_seqs)),
+isolate_kmers AS (SELECT DISTINCT isolate, km FROM ({_kmer_rows_sql('recs', 'isolate')})),
+gene_n AS (SELECT ref_set, header, count(DISTINCT km) AS n FROM gene_kmers GROUP BY ALL),
+hits AS (SELECT i.isolate, g.ref_set, g.header, g.pos, g.km FROM gene_kmers g JOIN isolate_kmers i USING (km)),
+present AS (SELECT isolate, ref_set, header, count(DISTINCT km) AS c FROM hits GROUP BY ALL),
+covered AS (SELECT isolate, ref_set, header, count(DISTINCT pos + j) AS cov
+            FROM hits, range(0, {DEFAULT_K}) t(j) GROUP BY ALL),
+scored AS (SELECT p.isolate, g.db, g.gene, CAST(p.c AS DOUBLE) / n.n AS containment,
+                  CAST(v.cov AS DOUBLE) * 100.0 / g.glen AS coverage
+           FROM present p JOIN covered v USING (isolate, ref_set, header) JOIN gene_n n USING (ref_set, header)
+           JOIN (SELECT DISTINCT ref_set, header, db, gene, glen FROM genes) g USING (ref_set, header))
+SELECT isolate, db, gene, containment, power(containment, 1.0 / {DEFAULT_K}) * 100 AS identity, coverage
+FROM (SELECT *, row_number() OVER (PARTITION BY isolate, db, gene ORDER BY containment DESC, coverage DESC) AS rn
+      FROM scored WHERE containment >= {DEFAULT_MIN_CONTAINMENT})
+WHERE rn = 1
+"""
+
+DISTANCE_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+recs AS (SELECT isolate, {_CLEAN_SQL} AS s FROM (SELECT DISTINCT * FROM contig_seqs)),
+kmer_sets AS (SELECT DISTINCT isolate, km FROM ({_kmer_rows_sql('recs', 'isolate')})),
+sizes AS (SELECT isolate, count(*) AS n FROM kmer_sets GROUP BY isolate),
+shared AS (SELECT x.isolate AS a, y.isolate AS b, count(*) AS i
+           FROM kmer_sets x JOIN kmer_sets y ON x.km = y.km AND x.isolate < y.isolate GROUP BY ALL),
+jac AS (SELECT a, b, CAST(i AS DOUBLE) / (sa.n + sb.n - i) AS j
+        FROM shared JOIN sizes sa ON sa.isolate = a JOIN sizes sb ON sb.isolate = b),
+edges AS (SELECT a, b FROM jac WHERE -ln(2 * j / (1 + j)) / {DEFAULT_K} <= 0.01),
+links AS (SELECT a, b FROM edges UNION ALL SELECT b, a FROM edges),
+vertices AS (SELECT DISTINCT isolate FROM contig_seqs),
+reach(v, r) AS (SELECT isolate, isolate FROM vertices
+                UNION SELECT l.b, reach.r FROM reach JOIN links l ON l.a = reach.v),
+labels AS (SELECT v AS isolate, min(r) AS cluster_id FROM reach GROUP BY v)
+SELECT isolate, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM labels
+"""
