@@ -342,8 +342,9 @@ def matrix_tip_names(lines: DataFrame, suffix: str = TIP_SUFFIX) -> DataFrame:
     fields = F.split(F.regexp_replace(F.col("value"), "\r$", ""), "\t")
     first, second = F.element_at(fields, 1), F.element_at(fields, 2)
     is_row = (F.length(first) > 0) & second.rlike("^-?[0-9.eE+-]+$")
-    return lines.where(is_row).select(F.regexp_replace(first, suffix.replace(".", "\\.") + "$", "")
-                                      .alias("isolate")).distinct()
+    name = F.when(first.endswith(F.lit(suffix)), first.substr(F.lit(1), F.length(first) - len(suffix))) \
+        .otherwise(first)
+    return lines.where(is_row).select(name.alias("isolate")).distinct()
 
 
 def stale_distance_names(matrix_names: DataFrame, current: DataFrame) -> DataFrame:
