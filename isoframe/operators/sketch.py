@@ -277,27 +277,48 @@ def exact_jaccard(pairs: DataFrame, kmer_sets: DataFrame) -> DataFrame:
     return out.select("a", "b", (inter / (F.col("_na") + F.col("_nb") - inter)).alias("jaccard"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every: int = 4,
-                         max_rounds: int = 200) -> DataFrame:
+def _undirected(e: DataFrame) -> DataFrame:
+    """Edge rows (u, v) in both directions, without loops or repeats."""
+    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Every neighbour larger than u is linked to the smallest of u and its neighbours."""
+    m = e.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("_m", "u"))
+    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    return _undirected(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """u and its neighbours not larger than u are linked to the smallest of them."""
+    low = e.where(F.col("v") <= F.col("u"))
+    m = low.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("_m", "u"))
+    out = low.join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")) \
+        .unionByName(m.select("u", F.col("_m").alias("v")))
+    return _undirected(out)
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest-member label of every vertex's connected component.
 
-    Labels propagate along edges (both directions) until nothing changes; the
-    lineage is cut with a reliable checkpoint every few rounds. Each round is
-    one join and one aggregation, so rounds grow with the graph diameter only.
+    Alternating large-star and small-star steps (Kiveris et al., 2014) turn
+    every component into a star around its smallest vertex in O(log^2 n)
+    rounds, however long the chains in the graph are; the edge count never
+    grows beyond the input's. Each round is a few joins and aggregations on
+    the edge table, written with a reliable checkpoint so lineage stays short.
     """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = vertices.select("isolate", F.col("isolate").alias("label"))
-    for i in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("isolate", "a"), "a") \
-            .select(F.col("b").alias("isolate"), "label")
-        new = labels.unionByName(offers).groupBy("isolate").agg(F.min("label").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = materialise(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "isolate") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+    e = materialise(_undirected(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))))
+    for _ in range(max_rounds):
+        new = materialise(_small_star(_large_star(e)))
+        changed = new.exceptAll(e).limit(1).count() + e.exceptAll(new).limit(1).count()
+        e = new
         if changed == 0:
-            return labels
+            centre = e.groupBy("u").agg(F.min("v").alias("_m"))
+            return vertices.select("isolate").distinct().join(
+                centre.withColumnRenamed("u", "isolate"), "isolate", "left") \
+                .select("isolate", F.least(F.col("isolate"), F.coalesce(F.col("_m"), F.col("isolate")))
+                        .alias("label"))
     raise RuntimeError("connected components did not converge")
 
 
