@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isoframe.functions.graph import connected_components
 from isoframe.functions.kmers import canonical_kmers, kmer_hashes_below, sequence_pieces
 from isoframe.operators.catalogue import TAXA_SET, gene_catalogue
 from isoframe.operators.qc import READ_KEY, clean_sequence, contig_records, read_fingerprint
@@ -277,51 +278,6 @@ def exact_jaccard(pairs: DataFrame, kmer_sets: DataFrame) -> DataFrame:
     return out.select("a", "b", (inter / (F.col("_na") + F.col("_nb") - inter)).alias("jaccard"))
 
 
-def _undirected(e: DataFrame) -> DataFrame:
-    """Edge rows (u, v) in both directions, without loops or repeats."""
-    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.where(F.col("u") != F.col("v")).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Every neighbour larger than u is linked to the smallest of u and its neighbours."""
-    m = e.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("_m", "u"))
-    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
-    return _undirected(out)
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """u and its neighbours not larger than u are linked to the smallest of them."""
-    low = e.where(F.col("v") <= F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("_m", "u"))
-    out = low.join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")) \
-        .unionByName(m.select("u", F.col("_m").alias("v")))
-    return _undirected(out)
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest-member label of every vertex's connected component.
-
-    Alternating large-star and small-star steps (Kiveris et al., 2014) turn
-    every component into a star around its smallest vertex in O(log^2 n)
-    rounds, however long the chains in the graph are; the edge count never
-    grows beyond the input's. Each round is a few joins and aggregations on
-    the edge table, written with a reliable checkpoint so lineage stays short.
-    """
-    e = materialise(_undirected(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))))
-    for _ in range(max_rounds):
-        new = materialise(_small_star(_large_star(e)))
-        changed = new.exceptAll(e).limit(1).count() + e.exceptAll(new).limit(1).count()
-        e = new
-        if changed == 0:
-            centre = e.groupBy("u").agg(F.min("v").alias("_m"))
-            return vertices.select("isolate").distinct().join(
-                centre.withColumnRenamed("u", "isolate"), "isolate", "left") \
-                .select("isolate", F.least(F.col("isolate"), F.coalesce(F.col("_m"), F.col("isolate")))
-                        .alias("label"))
-    raise RuntimeError("connected components did not converge")
-
-
 def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s: int = DEFAULT_S,
                       candidate_margin: float = 0.18) -> DataFrame:
     """Single-linkage clusters of isolates whose exact distance is <= t.
@@ -342,7 +298,9 @@ def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s
     exact = exact_jaccard(candidates, kmer_sets)
     edges = exact.where(mash_distance(F.col("jaccard"), k) <= t).select("a", "b")
     vertices = records.select("isolate").distinct()
-    labels = connected_components(vertices, edges)
+    linked = connected_components(edges.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    labels = vertices.join(linked.withColumnRenamed("vertex", "isolate"), "isolate", "left") \
+        .select("isolate", F.coalesce("label", "isolate").alias("label"))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(size, "label").select("isolate", F.col("label").alias("cluster_id"), "size")
 

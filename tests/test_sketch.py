@@ -165,20 +165,3 @@ def test_stale_names(spark):
     cmp = S.stale_distance_names(names, grown)
     assert S.is_stale(cmp)
     assert [tuple(r) for r in cmp.where("differs").collect()] == [("c", False, True, True)]
-
-
-def test_components_of_long_chains(spark):
-    n = 300
-    ids = [f"i{j:04d}" for j in range(n)]
-    order = ids[:]
-    random.Random(1).shuffle(order)
-    chain = [(order[j], order[j + 1]) for j in range(n // 2 - 1)]       # one long path
-    chain += [(order[j], order[j + 1]) for j in range(n // 2, n - 2)]   # and another
-    vertices = spark.createDataFrame([(i,) for i in ids], "isolate STRING")
-    edges = spark.createDataFrame(chain, "a STRING, b STRING")
-    got = {r.isolate: r.label for r in S.connected_components(vertices, edges, max_rounds=40).collect()}
-    first, second = set(order[:n // 2]), set(order[n // 2:n - 1])
-    want = {i: min(first) for i in first}
-    want.update({i: min(second) for i in second})
-    want[order[n - 1]] = order[n - 1]
-    assert got == want
