@@ -13,13 +13,11 @@ and gives the end id alone; repeated rows are packed each on its own.
 
 from __future__ import annotations
 
-import os
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoframe.llm.tokens import TextEncoder
+from isoframe.llm.tokens import TextEncoder, tokenizer_path
 from isoframe.sources.tables import table_path
 
 LONGEST = 2048
@@ -79,7 +77,7 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, with a checksum of each one's ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
     docs = spark.read.parquet(table_path(root, "documents"))
     return pack_documents(docs, path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",

@@ -14,7 +14,6 @@ as they stand at the end of a text.
 
 from __future__ import annotations
 
-import os
 import re
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isoframe.llm.tokens import MOST_PARTS, PartCache
+from isoframe.llm.tokens import MOST_PARTS, PartCache, tokenizer_path
 from isoframe.sources.tables import table_path
 
 #: A context window in tokens, beyond which a document needs cutting.
@@ -140,6 +139,6 @@ def characters_within(budget: int, prefix_tokens: str = "prefix_tokens") -> Colu
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document and whether it exceeds the context window."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     docs = spark.read.parquet(table_path(root, "documents"))
     return token_counts(docs, path).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -7,6 +7,7 @@ stands alone between two other characters, and most parts occur again and again.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -19,6 +20,11 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _TWO_BLANKS = re.compile(r"\s\s")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def split_parts(text: str) -> list[str]:
     """The text cut at lone spaces; every part but the first is preceded by the space cut away."""
     return _LONE_SPACE.split(text) if _TWO_BLANKS.search(text) else text.split(" ")
