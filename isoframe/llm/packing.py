@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoframe.llm.tokens import TextEncoder, tokenizer_path
+from isoframe.llm.tokens import shared_encoder, tokenizer_path
 from isoframe.sources.tables import table_path
 
 LONGEST = 2048
@@ -41,7 +41,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = LONGEST,
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches):
-        encoder, end = TextEncoder(tokenizer_path), end_id.to_bytes(4, "little")
+        encoder, end = shared_encoder(tokenizer_path), end_id.to_bytes(4, "little")
         for batch in batches:
             rows, starts, lengths, totals, pieces = [], [], [], [], []
 

@@ -15,6 +15,7 @@ as they stand at the end of a text.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,12 @@ from isoframe.sources.tables import table_path
 TOKEN_LIMIT = 1024
 
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+# Texts of these characters are split here as the tokenizer splits them, which is faster.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PLAIN = re.compile(rf"[ -~\n{_LATIN}]*")
+_PRE_TOKENS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -42,37 +49,43 @@ class PrefixCounter:
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(sorted(special, key=len, reverse=True)) + ")" if special else r"(?!)()")
         self.follows: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.parts = PartCache(self._count_part)
+        self.totals: dict[str, int] = {}
+        self.parts = PartCache(lambda parts: map(self._count_part, parts))
 
     def _stays(self, before: str, token: str) -> bool:
         """Whether merging leaves ``token`` as it is after the token ``before`` (or alone)."""
-        pair = before, token
-        if pair not in self.follows:
-            if len(self.follows) >= MOST_PARTS:
-                self.follows.clear()
-            self.follows[pair] = [t.value for t in self.model.tokenize(before + token)] == [t for t in pair if t]
-        return self.follows[pair]
+        if len(self.follows) >= MOST_PARTS:
+            self.follows.clear()
+        merged = [t.value for t in self.model.tokenize(before + token)]
+        stays = self.follows[before, token] = merged == [t for t in (before, token) if t]
+        return stays
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token count of each prefix of a pre-token, written one character per byte."""
-        if piece in self.pieces:
-            return self.pieces[piece]
-        counts, last = [0] * (len(piece) + 1), [""] * (len(piece) + 1)
+        counts, last = [0], [""]
+        vocabulary, follows = self.vocabulary, self.follows
         for end in range(1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
-                if token in self.vocabulary and self._stays(last[start], token):
-                    counts[end], last[end] = counts[start] + 1, token
-                    break
-        if len(self.pieces) >= MOST_PARTS:
-            self.pieces.clear()
-        if len(piece) < 100:
-            self.pieces[piece] = counts
+                if token in vocabulary:
+                    stays = follows.get((last[start], token))
+                    if stays or stays is None and self._stays(last[start], token):
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
         return counts
 
+    def _total(self, piece: str) -> int:
+        if piece not in self.totals:
+            if len(self.totals) >= MOST_PARTS:
+                self.totals.clear()
+            self.totals[piece] = self.piece_counts(piece)[-1]
+        return self.totals[piece]
+
     def _count_part(self, text: str) -> int:
-        return sum(1 if number % 2 else sum(self.piece_counts(piece)[-1] for piece, _ in self.split(plain))
+        if _PLAIN.fullmatch(text) and not self.special.search(text):
+            return sum(self._total(piece.encode().decode("latin-1").translate(_HIDDEN)) for piece in _PRE_TOKENS.findall(text))
+        return sum(1 if number % 2 else sum(self._total(piece) for piece, _ in self.split(plain))
                    for number, plain in enumerate(self.special.split(text)))
 
     def count(self, text: str) -> int:
@@ -107,6 +120,12 @@ class PrefixCounter:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_counter(path: str) -> PrefixCounter:
+    """One counter per worker process, which later tasks find with its parts learnt."""
+    return PrefixCounter(path)
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str, prefixes: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``docs``.
 
@@ -116,7 +135,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, prefixes: bool = False) -
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def count(batches):
-        counter = PrefixCounter(tokenizer_path)
+        counter = shared_counter(tokenizer_path)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             columns = [batch.column(0), pa.array([len(t.encode()) for t in texts], pa.int64())]

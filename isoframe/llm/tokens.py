@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts remembered by a task before it starts anew, which bounds its memory.
-MOST_PARTS = 400_000
+#: Parts remembered before the older half is forgotten, which bounds a task's memory.
+MOST_PARTS = 500_000
 
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _TWO_BLANKS = re.compile(r"\s\s")
@@ -30,22 +31,27 @@ def split_parts(text: str) -> list[str]:
     return _LONE_SPACE.split(text) if _TWO_BLANKS.search(text) else text.split(" ")
 
 
-class PartCache(dict):
-    """Part of a text, preceded by a space -> what ``measure`` says of it."""
+class PartCache:
+    """What ``measure`` says of each part, preceded by its space.
 
-    def __init__(self, measure):
-        super().__init__()
-        self.measure = measure
+    ``measure`` takes a list of texts. Parts met since the last change of generation
+    are kept for one more, so frequent ones are never measured again.
+    """
 
-    def __missing__(self, part: str):
-        if len(self) >= MOST_PARTS:
-            self.clear()
-        value = self[part] = self.measure(" " + part)
-        return value
+    def __init__(self, measure):
+        self.measure, self.young, self.old = measure, {}, {}
 
     def of_text(self, text: str) -> list:
         first, *rest = split_parts(text)
-        return [self.measure(first), *map(self.__getitem__, rest)]
+        if len(self.young) > MOST_PARTS // 2:
+            self.young, self.old = {}, self.young
+        known, old = self.young, self.old
+        new = {part for part in rest if part not in known}
+        known.update((part, old[part]) for part in new if part in old)
+        new = [part for part in new if part not in known]
+        if new:
+            known.update(zip(new, self.measure([" " + part for part in new])))
+        return [*self.measure([first]), *map(known.__getitem__, rest)]
 
 
 class TextEncoder:
@@ -53,8 +59,14 @@ class TextEncoder:
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        self.parts = PartCache(lambda part: np.array(
-            tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        self.parts = PartCache(lambda parts: [
+            np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
 
     def encode(self, text: str) -> bytes:
         return b"".join(self.parts.of_text(text))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder per worker process, which later tasks find with its parts learnt."""
+    return TextEncoder(path)
