@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isoframe.llm.sieve import without
 from isoframe.session import materialise
 from isoframe.sources.tables import table_path
 
@@ -63,8 +64,7 @@ def exact_duplicates(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, materialise(exact_duplicates(docs).where(~F.col("kept")).select("doc_id")))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoframe.functions.graph import connected_components
+from isoframe.llm.sieve import concerned, without
 from isoframe.llm.words import BLANK_SEPARATED, mix, row_slices, run_hashes, text_bytes, word_hashes, word_spans
 from isoframe.session import materialise
 from isoframe.sources.tables import table_path
@@ -235,7 +236,7 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, length: int, percent: int, id_type: str) -> DataFrame:
     schema = f"group BIGINT, tree BIGINT, vertex BIGINT, doc_id {id_type}, before BIGINT, label BIGINT"
-    return materialise(members.join(texts, "doc_id").groupBy("group", "tree").applyInArrow(
+    return materialise(members.join(concerned(texts, members), "doc_id").groupBy("group", "tree").applyInArrow(
         _tree_task(length, percent), schema))
 
 
@@ -301,16 +302,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     members = materialise(_candidate_groups(named).join(distinct, "vertex").select(
         "group", "vertex", F.col("first_id").alias("doc_id"), "n_shingles"))
-    trees = members.groupBy("group").agg(F.ceil(F.greatest(
-        F.count("*") / TREE_DOCS, F.sum("n_shingles") / TREE_SHINGLES)).alias("trees"))
-    members = members.join(trees, "group").select(
-        "group", F.pmod(F.xxhash64("doc_id"), "trees").alias("tree"), "vertex", "doc_id",
-        F.col("vertex").alias("label"), F.lit(False).alias("carried"), "trees")
-    linked = _link(members.drop("trees"), texts, words, percent, id_type).drop("before").distinct()
-    several = linked.join(trees.where("trees > 1"), "group", "left_semi")
+    large = materialise(members.groupBy("group").agg(F.ceil(F.greatest(
+        F.count("*") / TREE_DOCS, F.sum("n_shingles") / TREE_SHINGLES)).alias("trees")).where("trees > 1"))
+    members = materialise(members.join(large, "group", "left").select(
+        "group", F.pmod(F.xxhash64("doc_id"), F.coalesce("trees", F.lit(1))).alias("tree"), "vertex", "doc_id",
+        F.col("vertex").alias("label"), F.lit(False).alias("carried")))
+    linked = _link(members, texts, words, percent, id_type).drop("before").distinct()
+    several = linked.join(large, "group", "left_semi")
     if not several.isEmpty():
         joined = _join_trees(several, texts, words, percent, id_type)
-        linked = linked.join(trees.where("trees > 1"), "group", "left_anti").unionByName(joined.select(linked.columns))
+        linked = linked.join(large, "group", "left_anti").unionByName(joined.select(linked.columns))
 
     components = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     found = linked.join(components, "label").select(F.col("doc_id").alias("first_id"), F.col("vertex"), "component_id")
@@ -323,8 +324,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group of near duplicates."""
-    dropped = near_duplicates(docs, words, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, materialise(near_duplicates(docs, words, percent).where("component_id != doc_id").select("doc_id")))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
