@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isoframe.llm.tokens import MOST_PARTS, PartCache, tokenizer_path
+from isoframe.llm.tokens import LATIN, MOST_PARTS, PartCache, byte_letters, tokenizer_path
 from isoframe.sources.tables import table_path
 
 #: A context window in tokens, beyond which a document needs cutting.
@@ -30,11 +30,8 @@ TOKEN_LIMIT = 1024
 
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # Texts of these characters are split here as the tokenizer splits them, which is faster.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PLAIN = re.compile(rf"[ -~\n{_LATIN}]*")
-_PRE_TOKENS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
-_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_HIDDEN = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_PLAIN = re.compile(rf"[ -~\n{LATIN}]*")
+_PRE_TOKENS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -84,7 +81,7 @@ class PrefixCounter:
 
     def _count_part(self, text: str) -> int:
         if _PLAIN.fullmatch(text) and not self.special.search(text):
-            return sum(self._total(piece.encode().decode("latin-1").translate(_HIDDEN)) for piece in _PRE_TOKENS.findall(text))
+            return sum(self._total(byte_letters(piece)) for piece in _PRE_TOKENS.findall(text))
         return sum(1 if number % 2 else sum(self._total(piece) for piece, _ in self.split(plain))
                    for number, plain in enumerate(self.special.split(text)))
 

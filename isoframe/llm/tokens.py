@@ -15,11 +15,28 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Parts remembered before the older half is forgotten, which bounds a task's memory.
-MOST_PARTS = 500_000
+MOST_PARTS = 1_500_000
+
+# Spark keeps all cores busy; threads of the tokenizer library would only wait for each other.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _TWO_BLANKS = re.compile(r"\s\s")
 
+# Latin text, whose letters are all letters to the tokenizers and lower-case to one letter each.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_PLAIN = re.compile(rf"[ -~\n{LATIN}]*")
+_WORD_PIECES = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LATIN}]+|[0-9]|[^\s0-9{LATIN}]+")
+
+# Byte-level tokenizers write each byte as a letter: visible ones as themselves, the others from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def byte_letters(piece: str) -> str:
+    """A text as byte-level tokenizers write it."""
+    return piece.encode().decode("latin-1").translate(_HIDDEN)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -55,15 +72,31 @@ class PartCache:
 
 
 class TextEncoder:
-    """``encode(text)``: the ids as little-endian unsigned 32-bit integers."""
+    """``encode(text)``: the ids as little-endian unsigned 32-bit integers.
+
+    Where the tokenizer splits lower-case words as ``_WORD_PIECES`` does, texts of
+    plain characters are split here and only their different pieces are merged by the
+    library. All other texts go through it part by part.
+    """
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
+        self.model, self.pieces = tokenizer.model, {}
         self.parts = PartCache(lambda parts: [
             np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        probe = "It's  ÀN éx-12 they'LL!?\nwe've"
+        split = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(probe) if tokenizer.normalizer else probe)
+        self.by_words = [byte_letters(p) for p in _WORD_PIECES.findall(probe.lower())] == [p for p, _ in split]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(self.parts.of_text(text))
+        if not self.by_words or "<|" in text or not _PLAIN.fullmatch(text):
+            return b"".join(self.parts.of_text(text))
+        found = _WORD_PIECES.findall(text.lower())
+        if len(self.pieces) > MOST_PARTS:
+            self.pieces.clear()
+        for piece in set(found).difference(self.pieces):
+            self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(byte_letters(piece))])
+        return b"".join(map(self.pieces.__getitem__, found))
 
 
 @lru_cache(maxsize=1)

@@ -30,7 +30,7 @@ def made_up_texts():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     whole, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
-    for text in made_up_texts():
+    for text in made_up_texts() + ["It's THE Éclair, 12x; Øre!", "Ĳ Ǆ ǅ İ ı ſ ŉ they'LL", "<|startoftext|> Hello"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
