@@ -37,9 +37,9 @@ PERCENT = 80
 MISS = 1e-9
 BAND_ROWS = 6
 #: Documents and shingles of one tree, and documents carried to all trees of a group at a time.
-TREE_DOCS = 512
+TREE_DOCS = 2048
 TREE_SHINGLES = 4_000_000
-CARRIED_DOCS = 2048
+CARRIED_DOCS = 4096
 _FAN = 8
 
 

@@ -49,12 +49,12 @@ def made_up(n=150, seed=4):
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("tree_docs", [512, 20])
+@pytest.mark.parametrize("tree_docs", [2048, 20])
 def test_components_equal_comparing_all_pairs(spark, monkeypatch, tree_docs):
     monkeypatch.setattr(st, "TREE_DOCS", tree_docs)
     monkeypatch.setattr(st, "CARRIED_DOCS", tree_docs)
     rows = made_up()
-    if tree_docs < 512:     # one family that needs several trees
+    if tree_docs < 2048:     # one family that needs several trees
         rng = random.Random(9)
         base = [rng.choice("abcdefgh") + rng.choice("stuvwxyz") for _ in range(60)]
         for i in range(90):
