@@ -55,7 +55,7 @@ def fasta_header_rewrite(ref: DataFrame) -> DataFrame:
     two = F.size(words) >= 2
     ident = F.concat(F.regexp_replace(F.try_element_at(words, F.lit(2)), "[()]", ""), F.lit("-"),
                      F.replace(F.try_element_at(words, F.lit(1)), F.lit("_"), F.lit("-")))
-    desc = F.array_join(F.slice(words, 3, 1 << 20), " ")
+    desc = F.array_join(F.slice(words, F.lit(3), F.size(words)), " ")
     return ref.select("ref_set", "header", F.when(two, ident).alias("identifier"),
                       F.when(two, desc).alias("description"), F.length("seq").cast("bigint").alias("length"))
 

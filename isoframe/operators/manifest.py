@@ -34,13 +34,18 @@ class DuplicateIsolatesError(ValueError):
     pass
 
 
-def require_unique_isolates(manifest: DataFrame, shown: int = 20) -> None:
-    """Stop a run when the manifest names an isolate more than once."""
-    dups = duplicate_isolates(manifest)
-    found = dups.orderBy("isolate").limit(shown).collect()
-    if found:
-        names = ", ".join(f"{r.isolate!r} ({r.n_rows} rows)" for r in found)
-        raise DuplicateIsolatesError(f"isolates listed more than once: {names}")
+def require_unique_isolates(manifest: DataFrame, report: str) -> None:
+    """Stop a run when the manifest names an isolate more than once.
+
+    All such isolates are written to the table ``report``, which the error names
+    together with their number and the first few.
+    """
+    duplicate_isolates(manifest).write.mode("overwrite").parquet(report)
+    dups = manifest.sparkSession.read.schema("isolate STRING, n_rows BIGINT").parquet(report)
+    total = dups.count()
+    if total:
+        names = ", ".join(f"{r.isolate!r} ({r.n_rows} rows)" for r in dups.orderBy("isolate").limit(20).collect())
+        raise DuplicateIsolatesError(f"{total} isolates listed more than once, all in {report}: {names}")
 
 
 def listing_parts(listing: DataFrame) -> DataFrame:
@@ -83,13 +88,15 @@ def assembly_lookup_exact(ids: DataFrame, listing: DataFrame,
 
 def assembly_lookup_prefix(ids: DataFrame, listing: DataFrame,
                            assembly_name: str = DEFAULT_ASSEMBLY) -> DataFrame:
-    """Assembly files of every folder whose name starts with the id.
+    """Assembly files of every folder whose name starts with the id, one row per file.
+
+    Folders of one name below different parents each give a row.
 
     Each folder name is exploded into all of its prefixes, which turns
     ``startswith`` into an equi-join on the prefix.
     """
-    files = (listing_parts(listing).where(F.col("file_name") == assembly_name)
-             .groupBy("folder_name").agg(F.min("path").alias("path_contigs")))
+    files = listing_parts(listing).where(F.col("file_name") == assembly_name) \
+        .select("folder_name", F.col("path").alias("path_contigs"))
     prefixes = files.select(
         "folder_name", "path_contigs",
         F.explode(F.sequence(F.lit(1), F.length("folder_name"))).alias("_n")) \
@@ -283,7 +290,7 @@ SELECT i.isolate, (SELECT min(path) FROM listing l WHERE l.folder_name = i.isola
 
 ASSEMBLY_LOOKUP_PREFIX_SQL = f"""
 WITH ids AS ({ISOLATE_IDS_SQL}), {_LISTING_SQL},
-f AS (SELECT folder_name, min(path) AS path_contigs FROM listing WHERE file_name = 'contigs.fa' GROUP BY 1)
+f AS (SELECT folder_name, path AS path_contigs FROM listing WHERE file_name = 'contigs.fa')
 SELECT i.isolate, f.folder_name, f.path_contigs FROM ids i LEFT JOIN f ON starts_with(f.folder_name, i.isolate)
 """
 

@@ -80,9 +80,10 @@ READ_KEY = ["isolate", "file_path", "mate", "record_no"]
 
 
 def quality_sum(qual):
-    """Sum of (code - 33) over the quality characters of one read."""
-    return F.aggregate(F.split(qual, ""), F.lit(0).cast("bigint"),
-                       lambda acc, ch: acc + F.ascii(ch) - 33)
+    """Sum of (code - 33) over the quality characters of one read; 0 for an empty read."""
+    total = F.aggregate(F.split(qual, ""), F.lit(0).cast("bigint"),
+                        lambda acc, ch: acc + F.ascii(ch) - 33)
+    return F.when(F.length(qual) > 0, total).otherwise(F.lit(0).cast("bigint"))
 
 
 def read_fingerprint(df: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def read_metrics_from_features(feats: DataFrame) -> DataFrame:
                  F.min("len").alias("min_len"), F.max("len").alias("max_len"),
                  F.avg("len").alias("avg_len"))
             .select("isolate", "n_reads", F.col("yield_bases").cast("bigint").alias("yield_bases"),
-                    (F.col("_q") / F.col("yield_bases")).alias("avg_qual"),
-                    (F.col("_gc") * 100.0 / F.col("yield_bases")).alias("gc_pct"),
+                    F.try_divide("_q", "yield_bases").alias("avg_qual"),
+                    F.try_divide(F.col("_gc") * 100.0, F.col("yield_bases")).alias("gc_pct"),
                     F.col("min_len").cast("int").alias("min_len"),
                     F.col("max_len").cast("int").alias("max_len"), "avg_len"))
 
@@ -141,8 +142,8 @@ def read_metrics_r2x2(reads: DataFrame) -> DataFrame:
         F.avg(F.when(m2, F.col("len"))).alias("avg_len"))
     return agg.select(
         "isolate", "n_reads", (F.col("_y") * 2).cast("bigint").alias("yield_bases"),
-        (F.col("_q") / F.col("_y")).alias("avg_qual"),
-        (F.col("_gc") * 100.0 / F.col("_y")).alias("gc_pct"),
+        F.try_divide("_q", "_y").alias("avg_qual"),
+        F.try_divide(F.col("_gc") * 100.0, F.col("_y")).alias("gc_pct"),
         F.col("min_len").cast("int").alias("min_len"), F.col("max_len").cast("int").alias("max_len"),
         "avg_len")
 
@@ -165,7 +166,8 @@ def read_position_quality(reads: DataFrame) -> DataFrame:
     distinct = read_fingerprint(reads).dropDuplicates(READ_KEY + ["_fp1", "_fp2"])
     pos = distinct.select(
         "isolate",
-        F.posexplode(F.arrays_zip(F.split("seq", "").alias("b"), F.split("qual", "").alias("q"))))
+        F.posexplode(F.arrays_zip(*[F.slice(F.split(c, ""), F.lit(1), F.length("seq")).alias(n)
+                                    for c, n in (("seq", "b"), ("qual", "q"))])))
     per = pos.select("isolate", (F.col("pos") + 1).cast("int").alias("pos"),
                      F.col("col.b").alias("b"), (F.ascii(F.col("col.q")) - 33).alias("q"))
     return (per.groupBy("isolate", "pos")

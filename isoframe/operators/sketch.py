@@ -288,6 +288,8 @@ def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s
     checked on the exact k-mer sets.
     """
     j_needed = jaccard_for_distance(t, k)
+    if j_needed <= candidate_margin:
+        raise ValueError(f"distance {t} is too large: its pairs may share no sketch hash")
     sketch = bottom_sketches(records, k, s)
     est = pair_jaccard(shared_pairs(sketch), sketch_arrays(sketch), k, s)
     candidates = materialise(

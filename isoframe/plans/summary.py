@@ -136,7 +136,13 @@ def fold_summary(t: Tables, cells: DataFrame, isolates: DataFrame | None = None)
     ids = t.isolate_manifest.select("isolate").distinct()
     if isolates is not None:
         ids = ids.join(isolates, "isolate", "left_semi")
-    folded = cells.where(F.col("cell_value").isNotNull()).groupBy("isolate").agg(
+    # A report can repeat a header: the second value of a cell gets the suffix _2, and so on.
+    values = cells.where(F.col("cell_value").isNotNull()).groupBy("isolate", "cell_key") \
+        .agg(F.array_sort(F.collect_list("cell_value")).alias("_values")) \
+        .select("isolate", "cell_key", F.posexplode("_values").alias("_again", "cell_value")) \
+        .withColumn("cell_key", F.when(F.col("_again") == 0, F.col("cell_key"))
+                    .otherwise(F.concat("cell_key", F.lit("_"), F.col("_again") + 1)))
+    folded = values.groupBy("isolate").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("cell_key", "cell_value")))).alias("cells"))
     row = ids.join(folded, "isolate", "left")
     m = F.col("cells")
@@ -210,7 +216,7 @@ def cohort_run(spark: SparkSession, root: str, out: str, on_duplicates: str = "s
     """
     t = Tables(spark, root)
     if on_duplicates == "stop":
-        manifest.require_unique_isolates(t.isolate_manifest)
+        manifest.require_unique_isolates(t.isolate_manifest, f"{out}/duplicates")
     else:
         manifest.duplicate_isolates(t.isolate_manifest).write.mode("overwrite").parquet(f"{out}/duplicates")
     paths = {}

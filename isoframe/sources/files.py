@@ -179,6 +179,11 @@ def _plain_path(c):
     return F.regexp_replace(c, "^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
 
 
+def _decoded(c):
+    """A path as listed; Spark's metadata column writes spaces and other signs as %20 and the like."""
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+
+
 def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``files(path, isolate, tool)`` -> one row per report line, numbered from 1.
 
@@ -187,7 +192,7 @@ def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
     """
     # ``text()`` sets its own ``wholetext`` keyword, so it is given there.
     text = spark.read.text(_paths(files), wholetext=True) \
-        .select(_plain_path(F.col("_metadata.file_path")).alias("_file"), "value")
+        .select(_plain_path(_decoded(F.col("_metadata.file_path"))).alias("_file"), "value")
     lines = text.select(
         "_file", F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)).alias("_i", "line"))
     named = files.select(F.col("path").alias("report_file"), _plain_path(F.col("path")).alias("_file"),

@@ -46,12 +46,13 @@ def read_manifest(spark: SparkSession, path: str, shown: int = 20) -> DataFrame:
     """
     lines = _numbered_lines(spark, path).where(F.length(F.trim("line")) > 0)
     fields = F.split("line", "\t", -1)
-    bad = lines.where(F.size(fields) != len(MANIFEST_COLUMNS)) \
-        .select("file", (F.col("line_no") + 1).alias("line"), F.size(fields).alias("fields")).limit(shown).collect()
+    wrong = lines.where(F.size(fields) != len(MANIFEST_COLUMNS)) \
+        .select("file", (F.col("line_no") + 1).alias("line"), F.size(fields).alias("fields"))
+    bad = wrong.limit(shown).collect()
     if bad:
         where = ", ".join(f"{r.file}:{r.line} has {r.fields}" for r in bad)
-        raise ManifestWidthError(f"manifest lines must have {len(MANIFEST_COLUMNS)} tab-separated fields: {where}")
-    return lines.select(*[null_if_empty(F.trim(fields.getItem(i))).alias(c)
+        raise ManifestWidthError(f"manifest lines must have {len(MANIFEST_COLUMNS)} tab-separated fields; {wrong.count()} do not: {where}")
+    return lines.select(*[F.when(F.trim(fields.getItem(i)) != "", fields.getItem(i)).alias(c)
                           for i, c in enumerate(MANIFEST_COLUMNS)])
 
 
@@ -66,7 +67,7 @@ def read_isolate_ids(spark: SparkSession, path: str, whitespace: bool = False) -
     if whitespace:
         ids = text.select(F.explode(F.split(F.trim("value"), "\\s+")).alias("isolate"))
     else:
-        ids = text.select(F.rtrim(F.regexp_replace("value", "\r$", "")).alias("isolate"))
+        ids = text.select(F.regexp_replace("value", "\\s+$", "").alias("isolate"))
     return ids.where(F.length("isolate") > 0).distinct()
 
 

@@ -12,14 +12,14 @@ from isoframe.operators.genes import HIT_COLUMNS
 from isoframe.session import scratch_path
 from isoframe.sources.tables import read_table, table_glob
 from isoframe.streaming.incremental import refresh_summaries
-from isoframe.streaming.upsert import (consensus_view, gene_reports_upsert_stream, read_metrics_stream,
+from isoframe.streaming.upsert import (consensus_view, gene_reports_upsert_stream, read_maintained, read_metrics_stream,
                                        read_metrics_view, species_consensus_stream)
 
 
 def gene_reports_upsert_stream_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "gene_reports_stream")
     gene_reports_upsert_stream(spark, table_glob(root, "gene_hits"), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*HIT_COLUMNS)
+    return read_maintained(spark, f"{base}/table").select(*HIT_COLUMNS)
 
 
 def species_consensus_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -41,4 +41,4 @@ def summary_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "summary_incremental")
     refresh_summaries(spark, root, base)
     refresh_summaries(spark, root, base)
-    return spark.read.parquet(f"{base}/detailed").drop("_bucket")
+    return read_maintained(spark, f"{base}/detailed")

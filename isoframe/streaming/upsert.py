@@ -55,13 +55,21 @@ def replace_keys(new_rows: DataFrame, path: str, keys: list[str], buckets: int =
         touched = replaced.select("_bucket").distinct()
         kept = (current.join(touched, "_bucket", "left_semi")
                 .join(replaced.drop("_bucket"), keys, "left_anti"))
-        content = kept.unionByName(new_b.select(*current.columns))
+        content = kept.where(F.col(keys[0]).isNotNull()).unionByName(new_b.select(*current.columns))
+        # A bucket that loses its last row would keep its old file: a row without keys takes its place.
+        emptied = touched.join(content.select("_bucket").distinct(), "_bucket", "left_anti")
+        content = content.unionByName(emptied, allowMissingColumns=True)
     checkpoint_root(spark)
     content = content.checkpoint(eager=True)
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
 
 
+def read_maintained(spark: SparkSession, path: str, key: str = "isolate") -> DataFrame:
+    """The rows of a maintained table, without its bucket column."""
+    return spark.read.parquet(path).where(F.col(key).isNotNull()).drop("_bucket")
+
+
 def rows_for_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str]) -> DataFrame | None:
     current = read_if_exists(spark, path)
     if current is None:
@@ -118,6 +126,8 @@ REPORT_COLUMNS = ["isolate", "source", "report_file", "line_no", "pct", "clade_r
 def apply_species_batch(batch: DataFrame, lines_table: str, calls_table: str) -> None:
     spark = batch.sparkSession
     lines = batch.where(F.col("rank_code") == "S").select(*REPORT_COLUMNS)
+    if lines.isEmpty():      # nothing to merge, and the tables may not exist yet
+        return
     keys = lines.select(*REPORT_KEYS).distinct()
     existing = rows_for_keys(spark, lines_table, keys, REPORT_KEYS)
     merged = lines if existing is None else existing.select(*REPORT_COLUMNS).unionByName(lines)
