@@ -45,19 +45,23 @@ def db_catalogue(ref: DataFrame, wanted=DEFAULT_DATABASES) -> DataFrame:
 
 
 def fasta_header_rewrite(ref: DataFrame) -> DataFrame:
-    """New FASTA identifier from the first two words of a header.
+    """New FASTA identifier and description of every gene header.
 
-    The identifier is the second word without parentheses, ``-``, then the
-    first word with ``_`` turned into ``-``; words three onwards become the
-    description. Headers of one word cannot be rewritten: identifier NULL.
+    ``db~~~gene~~~accession~~~product`` gives ``gene-accession`` and the product. A header
+    of words, ``VFG0676 (lef) lethal factor``, gives the bracketed symbol before the first
+    word, ``lef-VFG0676``, and the words from the third on; ``_`` in the first word becomes
+    ``-``. A header of a single word cannot be rewritten: identifier NULL.
     """
-    words = F.split(F.trim(F.col("header")), "\\s+")
-    two = F.size(words) >= 2
-    ident = F.concat(F.regexp_replace(F.try_element_at(words, F.lit(2)), "[()]", ""), F.lit("-"),
-                     F.replace(F.try_element_at(words, F.lit(1)), F.lit("_"), F.lit("-")))
-    desc = F.array_join(F.slice(words, F.lit(3), F.size(words)), " ")
-    return ref.select("ref_set", "header", F.when(two, ident).alias("identifier"),
-                      F.when(two, desc).alias("description"), F.length("seq").cast("bigint").alias("length"))
+    header = F.trim("header")
+    parts, words = F.split(header, "~~~", -1), F.split(header, "\\s+")
+    by_part, by_word = F.size(parts) >= 3, F.size(words) >= 2
+    ident = F.when(by_part, F.concat_ws("-", F.get(parts, 1), F.get(parts, 2))).when(by_word, F.concat_ws(
+        "-", F.regexp_replace(F.get(words, 1), "[()]", ""), F.replace(F.get(words, 0), F.lit("_"), F.lit("-"))))
+    desc = F.when(by_part, F.coalesce(F.get(parts, 3), F.lit(""))) \
+        .when(by_word, F.array_join(F.slice(words, 3, F.size(words)), " "))
+    return ref.where(F.col("ref_set") != TAXA_SET).select(
+        "ref_set", "header", ident.alias("identifier"), desc.alias("description"),
+        F.length("seq").cast("bigint").alias("length"))
 
 
 def fasta_text(rewritten: DataFrame, seqs: DataFrame, width: int = 60) -> DataFrame:
@@ -107,3 +111,9 @@ DB_CATALOGUE_SQL = """
 SELECT ref_set AS name, CAST(count(*) AS BIGINT) AS n_seqs, CAST(sum(length(seq)) AS BIGINT) AS total_bases
 FROM ref_seqs WHERE ref_set IN ('ncbi', 'plasmidfinder', 'vfdb') GROUP BY ref_set
 """
+
+FASTA_HEADER_REWRITE_SQL = """
+SELECT ref_set, header, split_part(header, '~~~', 2) || '-' || split_part(header, '~~~', 3) AS identifier,
+  split_part(header, '~~~', 4) AS description, CAST(length(seq) AS BIGINT) AS length
+FROM ref_seqs WHERE ref_set <> 'taxa'
+"""

@@ -3,9 +3,8 @@
 Scale notes
 -----------
 * Contig k-mers are produced by the staged cut in ``functions.kmers`` and are
-  reduced right in the scan stage: a left-semi join against a reference k-mer
-  set (gene databases and taxon references are fixed-size reference tables,
-  broadcast) keeps only k-mers that can matter before anything is shuffled.
+  reduced by a left-semi join against the reference k-mers. Whether those are
+  broadcast is left to adaptive execution, which knows their measured size.
 * Reads are never shuffled as text: exact copies share the same record key
   and fingerprint, so they collapse inside the per-read vote aggregation.
 * A bottom-s sketch needs the s smallest hashes of each isolate's distinct
@@ -28,7 +27,7 @@ from isoframe.functions.graph import connected_components
 from isoframe.functions.kmers import canonical_kmers, kmer_hashes_below, sequence_pieces
 from isoframe.operators.catalogue import TAXA_SET, gene_catalogue
 from isoframe.operators.qc import READ_KEY, clean_sequence, contig_records, read_fingerprint
-from isoframe.session import materialise
+from isoframe.session import materialise, scratch_path
 from isoframe.sources.tables import read_table
 
 DEFAULT_K = 21
@@ -36,6 +35,8 @@ DEFAULT_S = 1000
 DEFAULT_MIN_CONTAINMENT = 0.8
 SKETCH_MARGIN = 3.0
 DEFAULT_SALT = 4
+#: Hashes compared per pair, for each hash that pairs are found by.
+FINE = 20
 _SIGNED_MIN = -9.223372036854775808e18
 _HASH_SPAN = 1.8446744073709551616e19
 
@@ -54,7 +55,7 @@ def gene_table(ref: DataFrame) -> DataFrame:
 
 
 def gene_kmers(genes: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """(gid, pos, code) for every gene k-mer position; only integers, cheap to broadcast."""
+    """(gid, pos, code) for every gene k-mer position; only integers."""
     return canonical_kmers(genes, "seq", k, ["gid"])
 
 
@@ -77,23 +78,22 @@ def kmer_gene_screen(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K,
     containment = distinct gene k-mers present in the isolate / distinct gene
     k-mers; identity = 100 * containment^(1/k); coverage = share of gene
     positions under at least one present k-mer. A gene present under several
-    headers keeps its best-contained copy. The gene k-mer table is
-    reference-sized (it does not grow with the cohort) and is broadcast.
+    headers keeps its best-contained copy.
     """
     genes = gene_table(ref)
     gk = materialise(gene_kmers(genes, k))
     info = genes.select("gid", "db", "gene", "length").join(
         gk.groupBy("gid").agg(F.countDistinct("code").alias("_gene_n")), "gid")
-    present = (contig_kmers(records, k).join(F.broadcast(gk.select("code").distinct()), "code", "left_semi")
+    present = (contig_kmers(records, k).join(gk.select("code").distinct(), "code", "left_semi")
                .select("isolate", "code").distinct())
-    hits = present.join(F.broadcast(gk), "code")
+    hits = present.join(gk, "code")
     w = Window.partitionBy("isolate", "gid").orderBy("pos")
     covered = hits.withColumn("_next", F.lead("pos").over(w)) \
         .withColumn("_cov", F.when(F.col("_next").isNull(), F.lit(k).cast("bigint"))
                     .otherwise(F.least(F.lit(k).cast("bigint"), F.col("_next") - F.col("pos"))))
     per = covered.groupBy("isolate", "gid").agg(
         F.countDistinct("code").alias("_present"), F.sum("_cov").alias("_covered"))
-    scored = per.join(F.broadcast(info), "gid").select(
+    scored = per.join(info, "gid").select(
         "isolate", "db", "gene",
         (F.col("_present") / F.col("_gene_n")).alias("containment"),
         (F.col("_covered") * 100.0 / F.col("length")).alias("coverage"))
@@ -117,7 +117,7 @@ def kmer_species_vote(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K) ->
     """Each contig goes to the taxid owning most of its k-mers; shares per isolate."""
     key = ["isolate", "file_path", "record_no"]
     owned = materialise(taxon_owned_kmers(ref, k))
-    kms = contig_kmers(records, k, key).join(F.broadcast(owned), "code")
+    kms = contig_kmers(records, k, key).join(owned, "code")
     votes = kms.groupBy(*key, "taxid").agg(F.countDistinct("code").alias("votes"))
     assigned = _assign(votes, key)
     contigs = records.select(*key)
@@ -134,7 +134,7 @@ def read_species_vote(reads: DataFrame, ref: DataFrame, k: int = DEFAULT_K) -> D
     fp = read_fingerprint(reads)
     owned = materialise(taxon_owned_kmers(ref, k))
     seqs = fp.select(*key, clean_sequence(F.col("seq")).alias("seq"))
-    kms = canonical_kmers(seqs, "seq", k, key, short=True).join(F.broadcast(owned), "code")
+    kms = canonical_kmers(seqs, "seq", k, key, short=True).join(owned, "code")
     votes = kms.groupBy(*key, "taxid").agg(F.countDistinct("code").alias("votes"))
     assigned = _assign(votes, key).groupBy("isolate", "taxid").agg(F.count(F.lit(1)).alias("n_reads"))
     totals = fp.select(*key).distinct().groupBy("isolate").agg(F.count(F.lit(1)).alias("_total"))
@@ -208,7 +208,8 @@ def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
     right = sketch.select(F.col("h"), F.col("isolate").alias("b"), bucket.alias("_bb"))
     left = sketch.select(F.col("h"), F.col("isolate").alias("a"), bucket.alias("_ba"),
                          F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_bb"))
-    return (left.join(right, ["h", "_bb"]).where(F.col("a") < F.col("b"))
+    right = right.withColumn("_ba", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return (left.join(right, ["h", "_ba", "_bb"]).where(F.col("a") < F.col("b"))
             .select("a", "b").distinct())
 
 
@@ -243,8 +244,14 @@ def mash_distance(j, k: int):
 
 def sketch_distances(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
                      salt: int = DEFAULT_SALT) -> DataFrame:
-    sketch = bottom_sketches(records, k, s)
-    return pair_jaccard(shared_pairs(sketch, salt), sketch_arrays(sketch), k, s) \
+    """Estimated Jaccard index and distance of every pair that shares one of its ``s`` smallest hashes.
+
+    Finding a related pair takes few hashes, measuring it takes many: the error of an
+    estimate from n hashes is about sqrt(j * (1 - j) / n). Pairs are therefore measured on
+    ``FINE * s`` hashes, which keeps an index of 0.1 within 0.01 at nearly five deviations.
+    """
+    sketch = bottom_sketches(records, k, FINE * s)
+    return pair_jaccard(shared_pairs(sketch.where(F.col("rank") <= s), salt), sketch_arrays(sketch), k, FINE * s) \
         .select("a", "b", "jaccard", "distance")
 
 
@@ -328,6 +335,38 @@ def matrix_tip_names(lines: DataFrame, suffix: str = TIP_SUFFIX) -> DataFrame:
     return lines.where(is_row).select(name.alias("isolate")).distinct()
 
 
+def sketch_matrix_lines(isolates: DataFrame, distances: DataFrame, suffix: str = TIP_SUFFIX) -> DataFrame:
+    """A square distance matrix as text lines: ``line_no``, ``label`` and ``line``.
+
+    The first line names every isolate; each further one holds an isolate's label and
+    its distances in the same order, 1 where a pair is absent. Only present pairs are
+    shuffled: the ones between two of them are written as a repeated text.
+    """
+    names = isolates.agg(F.array_sort(F.collect_set("isolate")).alias("names"))
+    places = materialise(names.select(F.size("names").alias("n"), F.posexplode("names").alias("at", "isolate")))
+    pairs = distances.select("a", "b", "distance") \
+        .unionByName(distances.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance")) \
+        .unionByName(places.select(F.col("isolate").alias("a"), F.col("isolate").alias("b"), F.lit(0.0).alias("distance")))
+    placed = pairs.join(places.select(F.col("isolate").alias("b"), "at"), "b")
+    gap = F.col("at") - F.coalesce(F.lag("at").over(Window.partitionBy("a").orderBy("at")), F.lit(-1)) - 1
+    text = F.concat(F.repeat(F.lit("\t1"), gap), F.lit("\t"), F.abs("distance").cast("decimal(12,9)").cast("string"))
+    rows = placed.select("a", "at", text.alias("text")).groupBy("a").agg(
+        F.array_sort(F.collect_list(F.struct("at", "text"))).alias("cells"), F.max("at").alias("last"))
+    label = F.concat("isolate", F.lit(suffix))
+    body = places.join(rows.withColumnRenamed("a", "isolate"), "isolate").select(
+        (F.col("at") + 2).cast("bigint").alias("line_no"), label.alias("label"),
+        F.concat(label, F.array_join("cells.text", ""), F.repeat(F.lit("\t1"), F.col("n") - F.col("last") - 1)).alias("line"))
+    header = names.select(
+        F.lit(1).cast("bigint").alias("line_no"), F.lit(".").alias("label"),
+        F.concat_ws("\t", F.lit("."), F.transform("names", lambda x: F.concat(x, F.lit(suffix)))).alias("line"))
+    return header.unionByName(body)
+
+
+def write_matrix(lines: DataFrame, path: str) -> None:
+    """Write matrix lines in order; the parts of the text, one after the other, are the matrix."""
+    lines.orderBy("line_no").select("line").write.text(path)
+
+
 def stale_distance_names(matrix_names: DataFrame, current: DataFrame) -> DataFrame:
     """Compare the names of a previous distance matrix with the current isolates.
 
@@ -379,6 +418,14 @@ def distance_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return distance_clusters(_records(spark, root))
 
 
+def sketch_matrix_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """The distance matrix of all isolates with contigs, also written as text below the checkpoint root."""
+    isolates = read_table(spark, root, "contig_seqs").select("isolate")
+    lines = materialise(sketch_matrix_lines(isolates, sketch_distances_job(spark, root)))
+    write_matrix(lines, scratch_path(spark, "sketch_matrix"))
+    return lines
+
+
 def stale_distance_names_job(spark: SparkSession, root: str) -> DataFrame:
     """Names a matrix built from the landed assemblies carries, against the
     manifest's isolates that have a contigs path now."""

@@ -9,7 +9,8 @@ column per key happens only in the sink, with an explicit, sorted key list
 (its size is bounded by the gene catalogue and schemes, not by the cohort).
 
 ``detail='full'`` carries one cell per gene hit (coverage and identity);
-``detail='simple'`` carries one status cell per gene plus the gene lists.
+``detail='simple'`` carries one status cell per gene plus the gene lists. Isolates
+without a screening report get their gene cells from a k-mer screen of their contigs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoframe.functions.text import double_text, py_list_text
-from isoframe.operators import genes, manifest, qc, species, typing
+from isoframe.operators import genes, manifest, qc, screening, species, typing
 from isoframe.session import materialise, scratch_path
 from isoframe.sources.tables import Tables
 
@@ -74,10 +75,24 @@ def species_cells(top3_wide: DataFrame, consensus: DataFrame) -> DataFrame:
     return out.where(F.col("cell_value").isNotNull())
 
 
-def gene_cells(latest: DataFrame, detail: str) -> DataFrame:
+def routing_cells(consensus: DataFrame, gating: DataFrame, routes: DataFrame) -> DataFrame:
+    """The species-specific typers and the typing schemes that apply to an isolate's species."""
+    def joined(df, column, key):
+        return df.groupBy("isolate").agg(F.array_join(F.array_sort(F.collect_set(column)), ",").alias("cell_value")) \
+            .where("cell_value != ''").select("isolate", F.lit(key).alias("cell_key"), "cell_value")
+    return joined(species.species_gate(consensus, gating), "tool", "species_typers") \
+        .unionByName(joined(species.scheme_route(consensus, routes), "scheme", "typing_schemes"))
+
+
+def gene_cells(latest: DataFrame, detail: str, min_cov: float = genes.DEFAULT_MIN_COV,
+               min_id: float = genes.DEFAULT_MIN_ID) -> DataFrame:
+    """Gene cells of one kind of table, and the cutoffs that each database's calls were made with."""
+    settings = latest.select(
+        "isolate", F.concat(F.lit("softwareAbricateSettings_"), "db").alias("cell_key"),
+        F.lit(f"COV{min_cov:g}_ID{min_id:g}").alias("cell_value")).distinct()
     if detail == "full":
-        return genes.hit_cells(latest).select("isolate", "cell_key", "cell_value")
-    lists = genes.gene_lists(latest)
+        return genes.hit_cells(latest).select("isolate", "cell_key", "cell_value").unionByName(settings)
+    lists = genes.gene_lists(latest, min_cov, min_id)
     list_cells = lists.select("isolate", F.explode(F.array(
         F.struct(F.concat(F.lit("0_Abricate_"), F.col("db"), F.lit("_all_genes")).alias("k"),
                  py_list_text("all_genes").alias("v")),
@@ -87,7 +102,7 @@ def gene_cells(latest: DataFrame, detail: str) -> DataFrame:
                  py_list_text("unconfirmed").alias("v")))).alias("c")) \
         .select("isolate", F.col("c.k").alias("cell_key"), F.col("c.v").alias("cell_value")) \
         .where(F.col("cell_value").isNotNull())
-    return genes.status_cells(latest).unionByName(list_cells)
+    return genes.status_cells(latest, min_cov, min_id).unionByName(list_cells).unionByName(settings)
 
 
 def _only(isolates: DataFrame | None):
@@ -108,6 +123,7 @@ def shared_cells(t: Tables, isolates: DataFrame | None = None) -> DataFrame:
         contig_metric_cells(qc.contig_metrics(qc.contig_composition(qc.contig_records(only(t.contig_seqs))))),
         read_metric_cells(qc.read_metrics(only(t.read_records))),
         species_cells(species.species_top3_wide(species.species_ranked(report, 3)), consensus),
+        routing_cells(consensus, manifest.input_gating(nulled), t.scheme_routes),
         typing.mlst_wide(only(t.mlst_lines)),
         typing.typer_attributes(only(t.typer_reports)).select(
             "isolate", F.col("key").alias("cell_key"), F.col("value").alias("cell_value")),
@@ -121,10 +137,16 @@ def shared_cells(t: Tables, isolates: DataFrame | None = None) -> DataFrame:
     return cells
 
 
-def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None = None) -> DataFrame:
+def gene_evidence(t: Tables, isolates: DataFrame | None = None) -> DataFrame:
+    """Gene hits of every isolate: reported, or screened where nothing was reported."""
+    only = _only(isolates)
+    return screening.reported_or_screened(only(t.gene_hits), only(t.contig_seqs), t.ref_seqs)
+
+
+def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None = None,
+                  min_cov: float = genes.DEFAULT_MIN_COV, min_id: float = genes.DEFAULT_MIN_ID) -> DataFrame:
     """All long cells of the cohort table; ``isolates`` restricts every input first."""
-    latest = genes.latest_reports(_only(isolates)(t.gene_hits))
-    return shared_cells(t, isolates).unionByName(gene_cells(latest, detail))
+    return shared_cells(t, isolates).unionByName(gene_cells(gene_evidence(t, isolates), detail, min_cov, min_id))
 
 
 def fold_summary(t: Tables, cells: DataFrame, isolates: DataFrame | None = None) -> DataFrame:
@@ -159,12 +181,14 @@ def fold_summary(t: Tables, cells: DataFrame, isolates: DataFrame | None = None)
         F.coalesce(F.size(m), F.lit(0)).cast("bigint").alias("n_cells"), "cells")
 
 
-def cohort_summary(t: Tables, detail: str = "full", isolates: DataFrame | None = None) -> DataFrame:
+def cohort_summary(t: Tables, detail: str = "full", isolates: DataFrame | None = None,
+                   min_cov: float = genes.DEFAULT_MIN_COV, min_id: float = genes.DEFAULT_MIN_ID) -> DataFrame:
     """One cohort table (``detail`` 'full' or 'simple'), see ``fold_summary``."""
-    return fold_summary(t, summary_cells(t, detail, isolates), isolates)
+    return fold_summary(t, summary_cells(t, detail, isolates, min_cov, min_id), isolates)
 
 
-def both_summaries(t: Tables, isolates: DataFrame | None = None) -> dict[str, DataFrame]:
+def both_summaries(t: Tables, isolates: DataFrame | None = None, min_cov: float = genes.DEFAULT_MIN_COV,
+                   min_id: float = genes.DEFAULT_MIN_ID) -> dict[str, DataFrame]:
     """The detailed and the simplified table, sharing one computation of their common parts.
 
     The non-gene cells and the latest gene reports are written once (reliable
@@ -172,8 +196,8 @@ def both_summaries(t: Tables, isolates: DataFrame | None = None) -> dict[str, Da
     contigs) are scanned and aggregated once per run, not once per table.
     """
     base = materialise(shared_cells(t, isolates))
-    latest = materialise(genes.latest_reports(_only(isolates)(t.gene_hits)))
-    return {name: fold_summary(t, base.unionByName(gene_cells(latest, detail)), isolates)
+    latest = materialise(gene_evidence(t, isolates))
+    return {name: fold_summary(t, base.unionByName(gene_cells(latest, detail, min_cov, min_id)), isolates)
             for detail, name in (("full", "detailed"), ("simple", "simplified"))}
 
 
@@ -205,12 +229,13 @@ def cohort_summary_simplified_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_summary(Tables(spark, root), "simple")
 
 
-def cohort_run(spark: SparkSession, root: str, out: str, on_duplicates: str = "stop") -> dict[str, str]:
+def cohort_run(spark: SparkSession, root: str, out: str, on_duplicates: str = "stop",
+               min_cov: float = genes.DEFAULT_MIN_COV, min_id: float = genes.DEFAULT_MIN_ID) -> dict[str, str]:
     """Run the whole characterisation and write both cohort tables.
 
     The manifest is validated first: repeated isolates stop the run
     (``on_duplicates='stop'``) or are written to a report and merged
-    (``'report'``). Writes ``detailed/`` and ``simplified/`` (Parquet, with a
+    (``'report'``). A gene counts as confirmed from ``min_cov`` and ``min_id`` per cent on. Writes ``detailed/`` and ``simplified/`` (Parquet, with a
     cells map) and ``detailed_csv/``, ``simplified_csv/`` (wide CSV) below
     ``out``; returns the paths.
     """
@@ -220,7 +245,7 @@ def cohort_run(spark: SparkSession, root: str, out: str, on_duplicates: str = "s
     else:
         manifest.duplicate_isolates(t.isolate_manifest).write.mode("overwrite").parquet(f"{out}/duplicates")
     paths = {}
-    for name, summary in both_summaries(t).items():
+    for name, summary in both_summaries(t, min_cov=min_cov, min_id=min_id).items():
         write_summary(summary, f"{out}/{name}")
         written = spark.read.parquet(f"{out}/{name}")
         write_wide_csv(written, f"{out}/{name}_csv")

@@ -85,7 +85,7 @@ def test_sketch_distances_estimate_within_error(spark):
         if j >= 0.02:
             assert p in got
         if p in got:
-            assert abs(got[p] - j) <= max(0.1 * j, 0.01) + 0.05, (p, got[p], j)
+            assert abs(got[p] - j) <= max(0.1 * j, 0.01), (p, got[p], j)
 
 
 def test_distance_clusters_match_single_linkage(spark):
@@ -165,3 +165,17 @@ def test_stale_names(spark):
     cmp = S.stale_distance_names(names, grown)
     assert S.is_stale(cmp)
     assert [tuple(r) for r in cmp.where("differs").collect()] == [("c", False, True, True)]
+
+
+def test_matrix_lines_hold_every_pair_and_read_back(spark, tmp_path):
+    names = spark.createDataFrame([("b",), ("a",), ("d",), ("c",), ("a",)], "isolate STRING")
+    pairs = spark.createDataFrame([("a", "c", 0.25), ("b", "c", 1e-6)], "a STRING, b STRING, distance DOUBLE")
+    lines = S.sketch_matrix_lines(names, pairs, suffix=".fa")
+    got = {r.line_no: r.line.split("\t") for r in lines.collect()}
+    assert got[1] == [".", "a.fa", "b.fa", "c.fa", "d.fa"]
+    assert [got[i][0] for i in (2, 3, 4, 5)] == got[1][1:]
+    assert [[float(x) for x in got[i][1:]] for i in (2, 3, 4, 5)] == [
+        [0, 1, 0.25, 1], [1, 0, 1e-6, 1], [0.25, 1e-6, 0, 1], [1, 1, 1, 0]]
+    S.write_matrix(lines, str(tmp_path / "matrix"))
+    read = S.matrix_tip_names(spark.read.text(str(tmp_path / "matrix")), suffix=".fa")
+    assert sorted(r.isolate for r in read.collect()) == ["a", "b", "c", "d"]
