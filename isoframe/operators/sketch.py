@@ -215,25 +215,25 @@ def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
 
 def sketch_arrays(sketch: DataFrame) -> DataFrame:
     """One sorted hash array per isolate (s values, bounded by the sketch size)."""
-    return sketch.groupBy("isolate").agg(F.array_sort(F.collect_list("h")).alias("hs"))
+    return sketch.groupBy("isolate").agg(F.sort_array(F.collect_list("h")).alias("hs"))
 
 
 def pair_jaccard(pairs: DataFrame, arrays: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S) -> DataFrame:
-    """Bottom-s Jaccard estimate per pair (Ondov et al., 2016).
+    """Jaccard estimate per pair that shares a hash, after Ondov et al. (2016).
 
-    The s smallest hashes of the union of both sketches stand for a random
-    sample of the union of both k-mer sets; the estimate is the share of them
-    found in both sketches. When both sketches hold every k-mer of their
-    isolate and s covers the union, the estimate is the exact Jaccard index.
-    Only built-in array functions are used (no lambdas), O(s log s) per pair.
+    Up to the smaller of two sketches' last hashes, both list every hash of their isolate.
+    All hashes up to there are a random sample of the union of both k-mer sets, and the
+    estimate is the share of them found in both. A sketch of fewer than ``s`` hashes
+    lists all of its isolate's; with two of these the estimate is the exact index.
     """
     a = arrays.select(F.col("isolate").alias("a"), F.col("hs").alias("ha"))
     b = arrays.select(F.col("isolate").alias("b"), F.col("hs").alias("hb"))
-    joined = pairs.join(a, "a").join(b, "b")
-    union_s = F.slice(F.array_sort(F.array_union("ha", "hb")), 1, s)
-    inter = F.size(F.array_intersect(union_s, F.array_intersect("ha", "hb")))
-    j = inter / F.size(union_s)
-    return joined.select("a", "b", j.alias("jaccard")).where(F.col("jaccard") > 0) \
+    last = [F.when(F.size(h) >= s, F.element_at(h, -1)) for h in ("ha", "hb")]
+    beyond = F.coalesce(F.least(*last) + 1, F.lit((1 << 63) - 1))     # least skips nulls
+    # Where this value sorts in tells how many hashes lie before it, without a lambda per element.
+    listed = sum(F.array_position(F.sort_array(F.array_append(h, beyond)), beyond) - 1 for h in ("ha", "hb"))
+    shared = F.size(F.array_intersect("ha", "hb"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", (shared / (listed - shared)).alias("jaccard")) \
         .withColumn("distance", mash_distance(F.col("jaccard"), k))
 
 
