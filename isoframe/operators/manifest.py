@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isoframe.functions.text import py_list_text
+from isoframe.session import materialise, scratch_path
 from isoframe.sources.tables import read_table
 
 PATH_COLUMNS = ["path_contigs", "path_reads1", "path_reads2"]
@@ -130,11 +132,24 @@ def manifest_build(ids: DataFrame, listing: DataFrame,
             .orderBy("isolate"))
 
 
+def manifest_from_specimens(meta: DataFrame, listing: DataFrame, assembly_name: str = DEFAULT_ASSEMBLY) -> DataFrame:
+    """Every assembled isolate whose folder name starts with a specimen key, with its read files.
+
+    A key without any gives one row under its own name. A folder that several keys match
+    appears once for each, and folders of one name below different parents each give a row.
+    """
+    keys = isolate_ids(meta.select(F.col("sample_key").alias("isolate")))
+    found = assembly_lookup_prefix(keys, listing, assembly_name).select(
+        F.col("isolate").alias("sample_key"), F.coalesce("folder_name", "isolate").alias("isolate"), "path_contigs")
+    reads = read_file_pairs(found.select("isolate").distinct(), listing)
+    return found.join(reads, "isolate").select("sample_key", "isolate", "path_contigs", "path_reads1", "path_reads2",
+                                               "n_read_files")
+
+
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Headerless tab-separated manifest, rows sorted by isolate across files."""
-    (manifest.select("isolate", "path_contigs", "path_reads1", "path_reads2")
-     .orderBy("isolate")
-     .write.mode("overwrite").option("sep", "\t").option("header", False).csv(path))
+    """Headerless tab-separated manifest, rows sorted by isolate, then contigs path, across files."""
+    fields = [F.coalesce(c, F.lit("")) for c in ("isolate", *PATH_COLUMNS)]
+    manifest.orderBy("isolate", "path_contigs").select(F.concat_ws("\t", *fields)).write.text(path)
 
 
 def rerun_candidates(manifest: DataFrame, listing: DataFrame, report_tables: list[DataFrame]) -> DataFrame:
@@ -188,8 +203,17 @@ def metadata_merge(results: DataFrame, meta: DataFrame, prefix: bool = True) ->
 
 
 def write_merged(merged: DataFrame, path: str) -> None:
-    cols = ["left_id", "isolate"] + [c for c in merged.columns if c not in ("left_id", "isolate")]
-    merged.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header, ``left_id`` and ``isolate`` first; lists are written as text."""
+    first = ["left_id", "isolate"]
+    lists = {name for name, kind in merged.dtypes if kind == "array<string>"}
+    merged.select(*first, *[py_list_text(c).alias(c) if c in lists else c for c in merged.columns if c not in first]) \
+        .write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def write_merge(merged: DataFrame, meta: DataFrame, out: str) -> None:
+    """The merged table below ``out/merged``, and below ``out/repeated_keys`` the keys left out for being repeated."""
+    write_merged(merged, f"{out}/merged")
+    duplicate_metadata_keys(meta).write.parquet(f"{out}/repeated_keys")
 
 
 # --- jobs over a table folder -------------------------------------------------
@@ -227,7 +251,18 @@ def read_file_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_build_job(spark: SparkSession, root: str) -> DataFrame:
-    return manifest_build(_ids(spark, root), read_table(spark, root, "file_listing"))
+    """The manifest, also written as text below the checkpoint root."""
+    built = materialise(manifest_build(_ids(spark, root), read_table(spark, root, "file_listing")))
+    write_manifest(built, scratch_path(spark, "manifest"))
+    return built.orderBy("isolate")
+
+
+def manifest_from_specimens_job(spark: SparkSession, root: str) -> DataFrame:
+    """The specimens' manifest, also written as text below the checkpoint root."""
+    built = materialise(manifest_from_specimens(
+        read_table(spark, root, "isolate_metadata"), read_table(spark, root, "file_listing")))
+    write_manifest(built, scratch_path(spark, "specimen_manifest"))
+    return built
 
 
 def rerun_candidates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -240,14 +275,21 @@ def _results(spark, root):
     return read_table(spark, root, "isolate_manifest").select("isolate").distinct()
 
 
+def _merge_job(spark: SparkSession, root: str, prefix: bool) -> DataFrame:
+    meta = read_table(spark, root, "isolate_metadata")
+    merged = materialise(metadata_merge(_results(spark, root), meta, prefix).select("isolate", "left_id", *META_COLUMNS))
+    write_merge(merged, meta, scratch_path(spark, "metadata_merge"))
+    return merged
+
+
 def metadata_merge_prefix_job(spark: SparkSession, root: str) -> DataFrame:
-    merged = metadata_merge(_results(spark, root), read_table(spark, root, "isolate_metadata"), True)
-    return merged.select("isolate", "left_id", *META_COLUMNS)
+    """Results with specimen metadata, also written below the checkpoint root with the repeated keys."""
+    return _merge_job(spark, root, prefix=True)
 
 
 def metadata_merge_exact_job(spark: SparkSession, root: str) -> DataFrame:
-    merged = metadata_merge(_results(spark, root), read_table(spark, root, "isolate_metadata"), False)
-    return merged.select("isolate", "left_id", *META_COLUMNS)
+    """As ``metadata_merge_prefix_job``, with the whole isolate id as the specimen key."""
+    return _merge_job(spark, root, prefix=False)
 
 
 # --- reference SQL (DuckDB) for the tests --------------------------------------
@@ -309,6 +351,18 @@ SELECT a.isolate, a.path_contigs, r.path_reads1, r.path_reads2, r.n_read_files
 FROM a JOIN r USING (isolate)
 """
 
+MANIFEST_FROM_SPECIMENS_SQL = f"""
+WITH keys AS (SELECT DISTINCT regexp_replace(sample_key, '\\s+$', '') AS sample_key FROM isolate_metadata
+  WHERE regexp_replace(sample_key, '\\s+$', '') <> ''), {_LISTING_SQL},
+a AS (SELECT folder_name, path FROM listing WHERE file_name = 'contigs.fa'),
+r AS (SELECT folder_name, list_sort(list(path)) AS files FROM listing WHERE ends_with(file_name, '.gz') GROUP BY 1),
+f AS (SELECT k.sample_key, coalesce(a.folder_name, k.sample_key) AS isolate, a.path AS path_contigs
+  FROM keys k LEFT JOIN a ON starts_with(a.folder_name, k.sample_key))
+SELECT f.sample_key, f.isolate, f.path_contigs, CASE WHEN len(r.files) = 2 THEN r.files[1] END AS path_reads1,
+  CASE WHEN len(r.files) = 2 THEN r.files[2] END AS path_reads2, CAST(coalesce(len(r.files), 0) AS INTEGER) AS n_read_files
+FROM f LEFT JOIN r ON r.folder_name = f.isolate
+"""
+
 RERUN_CANDIDATES_SQL = """
 WITH ids AS (SELECT DISTINCT isolate FROM isolate_manifest),
 p AS (SELECT isolate, path_contigs AS path FROM isolate_manifest UNION ALL

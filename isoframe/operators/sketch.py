@@ -20,6 +20,8 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -285,27 +287,32 @@ def exact_jaccard(pairs: DataFrame, kmer_sets: DataFrame) -> DataFrame:
     return out.select("a", "b", (inter / (F.col("_na") + F.col("_nb") - inter)).alias("jaccard"))
 
 
-def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s: int = DEFAULT_S,
-                      candidate_margin: float = 0.18) -> DataFrame:
-    """Single-linkage clusters of isolates whose exact distance is <= t.
+def close_pairs(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s: int = DEFAULT_S,
+                candidate_margin: float = 0.18, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Pairs of isolates (a < b) whose exact distance is <= t.
 
     Candidate pairs come from the sketches with a wide margin below the
     Jaccard index that distance t needs (``candidate_margin`` is about ten
     standard deviations of a 1000-hash estimate); every candidate is then
-    checked on the exact k-mer sets.
+    checked on the exact k-mer sets. ``among`` can leave out candidates before that.
     """
     j_needed = jaccard_for_distance(t, k)
     if j_needed <= candidate_margin:
         raise ValueError(f"distance {t} is too large: its pairs may share no sketch hash")
     sketch = bottom_sketches(records, k, s)
     est = pair_jaccard(shared_pairs(sketch), sketch_arrays(sketch), k, s)
-    candidates = materialise(
-        est.where(F.col("jaccard") >= max(0.0, j_needed - candidate_margin)).select("a", "b"))
+    likely = est.where(F.col("jaccard") >= max(0.0, j_needed - candidate_margin)).select("a", "b")
+    candidates = materialise(among(likely) if among else likely)
     involved = candidates.select(F.col("a").alias("isolate")).union(candidates.select(F.col("b"))).distinct()
     kmer_sets = contig_kmers(records.join(involved, "isolate", "left_semi"), k) \
         .select("isolate", "code").distinct()
-    exact = exact_jaccard(candidates, kmer_sets)
-    edges = exact.where(mash_distance(F.col("jaccard"), k) <= t).select("a", "b")
+    return exact_jaccard(candidates, kmer_sets).where(mash_distance(F.col("jaccard"), k) <= t).select("a", "b")
+
+
+def distance_clusters(records: DataFrame, k: int = DEFAULT_K, t: float = 0.01, s: int = DEFAULT_S,
+                      candidate_margin: float = 0.18) -> DataFrame:
+    """Single-linkage clusters of isolates whose exact distance is <= t (see ``close_pairs``)."""
+    edges = close_pairs(records, k, t, s, candidate_margin)
     vertices = records.select("isolate").distinct()
     linked = connected_components(edges.select(F.col("a").alias("u"), F.col("b").alias("v")))
     labels = vertices.join(linked.withColumnRenamed("vertex", "isolate"), "isolate", "left") \
@@ -505,15 +512,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY isolate, db, gene ORDER BY conta
 WHERE rn = 1
 """
 
-DISTANCE_CLUSTERS_SQL = f"""
-WITH RECURSIVE
+PAIR_JACCARD_SQL = f"""
 recs AS (SELECT isolate, {_CLEAN_SQL} AS s FROM (SELECT DISTINCT * FROM contig_seqs)),
 kmer_sets AS (SELECT DISTINCT isolate, km FROM ({_kmer_rows_sql('recs', 'isolate')})),
 sizes AS (SELECT isolate, count(*) AS n FROM kmer_sets GROUP BY isolate),
 shared AS (SELECT x.isolate AS a, y.isolate AS b, count(*) AS i
            FROM kmer_sets x JOIN kmer_sets y ON x.km = y.km AND x.isolate < y.isolate GROUP BY ALL),
 jac AS (SELECT a, b, CAST(i AS DOUBLE) / (sa.n + sb.n - i) AS j
-        FROM shared JOIN sizes sa ON sa.isolate = a JOIN sizes sb ON sb.isolate = b),
+        FROM shared JOIN sizes sa ON sa.isolate = a JOIN sizes sb ON sb.isolate = b)"""
+
+DISTANCE_CLUSTERS_SQL = f"""
+WITH RECURSIVE {PAIR_JACCARD_SQL},
 edges AS (SELECT a, b FROM jac WHERE -ln(2 * j / (1 + j)) / {DEFAULT_K} <= 0.01),
 links AS (SELECT a, b FROM edges UNION ALL SELECT b, a FROM edges),
 vertices AS (SELECT DISTINCT isolate FROM contig_seqs),

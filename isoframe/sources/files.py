@@ -187,6 +187,7 @@ def _decoded(c):
 def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``files(path, isolate, tool)`` -> one row per report line, numbered from 1.
 
+    Further columns of ``files``, such as the run time, stand beside each of its lines.
     A final line break does not make an empty last line; a carriage return
     before a line feed is removed.
     """
@@ -195,7 +196,8 @@ def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
         .select(_plain_path(_decoded(F.col("_metadata.file_path"))).alias("_file"), "value")
     lines = text.select(
         "_file", F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)).alias("_i", "line"))
+    beside = [c for c in files.columns if c not in ("path", "isolate", "tool")]
     named = files.select(F.col("path").alias("report_file"), _plain_path(F.col("path")).alias("_file"),
-                         "isolate", "tool")
+                         "isolate", "tool", *beside)
     joined = lines.join(named, "_file")
-    return joined.select("isolate", "tool", "report_file", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    return joined.select("isolate", "tool", "report_file", (F.col("_i") + 1).cast("int").alias("line_no"), "line", *beside)

@@ -76,18 +76,22 @@ def read_metadata_table(spark: SparkSession, path: str, sep: str = ",", skip_row
     """A delimited metadata table whose header follows ``skip_rows`` leading lines.
 
     Every column is read as text (the first column is the specimen key and
-    must never become a number). Quoted fields follow CSV rules. ``key``
-    renames the first column.
+    must never become a number). Quoted fields follow CSV rules and may hold
+    line breaks, so a file is read by one task. ``key`` renames the first column.
     """
-    lines = _numbered_lines(spark, path).where(F.col("line_no") >= skip_rows)
-    header_rows = lines.where(F.col("line_no") == skip_rows).select("line").limit(1).collect()
+    leading = _numbered_lines(spark, path).where((F.col("line_no") <= skip_rows) & (F.length("line") > 0))
+    header_rows = leading.where(F.col("line_no") == skip_rows).select("line").limit(1).collect()
     if not header_rows:
         raise ValueError(f"{path}: no header after {skip_rows} skipped lines")
     names = [n.strip() for n in _split_header(header_rows[0].line, sep)]
-    schema = ", ".join(f"`c{i}` STRING" for i in range(len(names)))
-    parsed = lines.where(F.col("line_no") > skip_rows).where(F.length("line") > 0) \
-        .select(F.from_csv("line", schema, {"sep": sep}).alias("r"))
-    out = parsed.select(*[null_if_empty(F.col(f"r.c{i}")).alias(n) for i, n in enumerate(names)])
+    columns = [f"c{i}" for i in range(len(names))]
+    records = spark.read.schema(", ".join(f"{c} STRING" for c in columns)).csv(path, sep=sep, escape='"', multiLine=True) \
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_id"), *columns)
+    # The reader passes over empty lines, so the leading records are as many as the other leading lines.
+    skipped = leading.groupBy("file").agg(F.count("*").alias("_skipped"))
+    first = records.groupBy("file").agg(F.min("_id").alias("_first"))
+    kept = records.join(first.join(skipped, "file"), "file").where(F.col("_id") - F.col("_first") >= F.col("_skipped"))
+    out = kept.select(*[null_if_empty(F.col(c)).alias(n) for c, n in zip(columns, names)])
     return out.withColumnRenamed(names[0], key) if key else out
 
 

@@ -51,3 +51,9 @@ def test_metadata_skips_leading_lines_and_keeps_keys_text(spark):
                                                       ("2021-0004567", "south", None)]
     tab = _file("meta.tsv", "key\tsite\n007\teast\n")
     assert [tuple(r) for r in R.read_metadata_table(spark, tab, sep="\t").collect()] == [("007", "east")]
+
+
+def test_metadata_fields_may_hold_line_breaks(spark):
+    path = _file("meta.csv", "exported 2024-06-01\n\nkey,site,notes\n007,north,\"first line\nsecond, \"\"quoted\"\" line\"\n008,,x\n")
+    df = R.read_metadata_table(spark, path, skip_rows=2)
+    assert sorted(map(tuple, df.collect())) == [("007", "north", 'first line\nsecond, "quoted" line'), ("008", None, "x")]
