@@ -11,6 +11,8 @@ nor double counts rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,13 +163,28 @@ def consensus_view(spark: SparkSession, isolates: DataFrame, calls_table: str) -
 
 # --- read metrics ---------------------------------------------------------------
 
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started within keep their state on the executors' disks instead of in their memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, DISK_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_metrics_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files: int | None = None) -> None:
     """Per-isolate read sums, exact copies counted once even across micro-batches.
 
     The de-duplication state holds one key per distinct record (record key and
-    a 128-bit fingerprint), not the record text. The per-isolate aggregate is
-    stateful; each micro-batch upserts the isolates it changed.
+    a 128-bit fingerprint), not the record text. It grows with the reads and is therefore
+    kept on disk. The per-isolate aggregate is stateful; each micro-batch upserts the isolates it changed.
     """
     stream = read_fingerprint(table_stream(spark, source, "read_records", max_files))
     feats = stream.select(*READ_KEY, "_fp1", "_fp2", F.length("seq").alias("len"),
@@ -176,9 +193,10 @@ def read_metrics_stream(spark: SparkSession, source: str, table: str, checkpoint
     sums = distinct.groupBy("isolate").agg(
         F.count(F.lit(1)).alias("n_reads"), F.sum("len").alias("yield_bases"), F.sum("qsum").alias("q_sum"),
         F.sum("gc").alias("gc_sum"), F.min("len").alias("min_len"), F.max("len").alias("max_len"))
-    run_available(sums.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, _id: replace_keys(df, table, ["isolate"]))
-                  .option("checkpointLocation", checkpoint))
+    with state_on_disk(spark):
+        run_available(sums.writeStream.outputMode("update")
+                      .foreachBatch(lambda df, _id: replace_keys(df, table, ["isolate"]))
+                      .option("checkpointLocation", checkpoint))
 
 
 def read_metrics_view(spark: SparkSession, table: str) -> DataFrame:
