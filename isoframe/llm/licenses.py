@@ -1,8 +1,8 @@
 """Find licence statements in documents with ordered signature rules.
 
 Texts are reduced to lower-case words with one space between them. A rule has a
-keyword, a pattern over such words, a label and a priority. A rule's pattern only
-runs on documents that contain its keyword, and the keywords of a document come
+few keywords, a pattern over such words, a label and a priority. A rule's pattern only
+runs on documents that contain one of its keywords, and the keywords of a document come
 from one intersection with the list of all keywords. Of overlapping detections,
 one that lies within another of the same or a higher priority is dropped; equal
 ones go to the rule that stands first.
@@ -23,49 +23,57 @@ from isoframe.sources.tables import table_path
 
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# label | keyword | how the licence is named; more specific names stand first.
+# label | keywords | how the licence is named; more specific names stand first. Every text that
+# a name matches has one of its keywords as a word. {v} is what may stand before a version.
 _NAMES = """
-agpl-3.0 | affero | gnu affero general public licen[sc]e( version| v)? ?3( 0)?
+agpl-3.0 | affero | (gnu )?affero general public licen[sc]e{v}3( 0)?
 agpl | affero | (gnu )?affero general public licen[sc]e
-lgpl-2.1 | lesser | (gnu )?lesser general public licen[sc]e( version| v)? ?2 1
-lgpl-3.0 | lesser | (gnu )?lesser general public licen[sc]e( version| v)? ?3( 0)?
+agpl-3.0 | agpl agpl3 agplv3 | (gnu )?agpl{v}3( 0)?
+agpl | agpl | (gnu )?agpl
+lgpl-2.1 | lesser | (gnu )?lesser general public licen[sc]e{v}2 1
+lgpl-3.0 | lesser | (gnu )?lesser general public licen[sc]e{v}3( 0)?
 lgpl | lesser | (gnu )?lesser general public licen[sc]e
-lgpl-2.0 | library | gnu library general public licen[sc]e( version| v)? ?2( 0)?
-gpl-2.0 | public | (gnu )?general public licen[sc]e( version| v)? ?2( 0)?
-gpl-3.0 | public | (gnu )?general public licen[sc]e( version| v)? ?3( 0)?
-gpl-2.0 | gpl | (gnu )?gpl( version| v)? ?2( 0)?
-gpl-3.0 | gpl | (gnu )?gpl( version| v)? ?3( 0)?
+lgpl-2.0 | library | (gnu )?library general public licen[sc]e{v}2( 0)?
+lgpl-2.1 | lgpl lgpl2 lgplv2 | (gnu )?lgpl{v}2 1
+lgpl-2.0 | lgpl lgpl2 lgplv2 | (gnu )?lgpl{v}2( 0)?
+lgpl-3.0 | lgpl lgpl3 lgplv3 | (gnu )?lgpl{v}3( 0)?
+lgpl | lgpl | (gnu )?lgpl
+gpl-2.0 | public | (gnu )?general public licen[sc]e{v}2( 0)?
+gpl-3.0 | public | (gnu )?general public licen[sc]e{v}3( 0)?
+gpl-2.0 | gpl gpl2 gplv2 | (gnu )?gpl{v}2( 0)?
+gpl-3.0 | gpl gpl3 gplv3 | (gnu )?gpl{v}3( 0)?
 gfdl | documentation | (gnu )?free documentation licen[sc]e
-apache-2.0 | apache | apache( software)? licen[sc]e( version| v)? ?2( 0)?
-apache-1.1 | apache | apache( software)? licen[sc]e( version| v)? ?1 1
+apache-2.0 | apache | apache( software)? licen[sc]e{v}2( 0)?
+apache-2.0 | apache apache2 apachev2 | apache{v}2( 0)? licen[sc]ed?
+apache-1.1 | apache | apache( software)? licen[sc]e{v}1 1
 apache | apache | apache( software)? licen[sc]e
 mit-0 | mit | mit no attribution( licen[sc]e)?
-mit | mit | (the )?mit licen[sc]e
+mit | mit | (the )?mit licen[sc]ed?
 mit | expat | expat licen[sc]e
 x11 | x11 | (mit )?x11 licen[sc]e
-bsd-4-clause | bsd | (4 clause|original) bsd licen[sc]e
-bsd-3-clause | bsd | (3 clause|new|revised|modified) bsd licen[sc]e
-bsd-2-clause | bsd | (2 clause|simplified|freebsd) bsd licen[sc]e
-0bsd | bsd | zero clause bsd( licen[sc]e)?
-bsd | bsd | bsd( style)? licen[sc]e
+bsd-4-clause | bsd | ((4|four) clause|original) bsd licen[sc]e|bsd (4|four) clause( licen[sc]e)?
+bsd-3-clause | bsd | ((3|three) clause|new|revised|modified) bsd licen[sc]e|bsd (3|three) clause( licen[sc]e)?
+bsd-2-clause | bsd | ((2|two) clause|simplified|freebsd) bsd licen[sc]e|bsd (2|two) clause( licen[sc]e)?
+0bsd | bsd 0bsd | zero clause bsd( licen[sc]e)?|0bsd
+bsd | bsd | bsd( style)? licen[sc]ed?
 isc | isc | isc licen[sc]e
-mpl-1.1 | mozilla | mozilla public licen[sc]e( version| v)? ?1 1
-mpl-2.0 | mozilla | mozilla public licen[sc]e( version| v)? ?2( 0)?
+mpl-1.1 | mozilla | mozilla public licen[sc]e{v}1 1
+mpl-2.0 | mozilla | mozilla public licen[sc]e{v}2( 0)?
 mpl | mozilla | mozilla public licen[sc]e
-epl-1.0 | eclipse | eclipse public licen[sc]e( version| v)? ?1( 0)?
-epl-2.0 | eclipse | eclipse public licen[sc]e( version| v)? ?2( 0)?
+epl-1.0 | eclipse | eclipse public licen[sc]e{v}1( 0)?
+epl-2.0 | eclipse | eclipse public licen[sc]e{v}2( 0)?
 edl | eclipse | eclipse distribution licen[sc]e
-eupl-1.2 | european | european union public licen[sc]e( version| v)?( 1 2)?
-cddl-1.0 | cddl | common development and distribution licen[sc]e cddl( version| v)? ?1( 0)?
+eupl-1.2 | european | european union public licen[sc]e({v}1 2)?
+cddl-1.0 | distribution | common development and distribution licen[sc]e( cddl)?{v}1( 0)?
 cddl | distribution | common development and distribution licen[sc]e
 cpl-1.0 | common | common public licen[sc]e
 ms-pl | microsoft | microsoft public licen[sc]e
 ms-rl | microsoft | microsoft reciprocal licen[sc]e
-artistic-2.0 | artistic | artistic licen[sc]e( version| v)? ?2( 0)?
+artistic-2.0 | artistic | artistic licen[sc]e{v}2( 0)?
 artistic | artistic | artistic licen[sc]e
 bsl-1.0 | boost | boost software licen[sc]e
 bsl-1.1 | business | business source licen[sc]e
-elastic-2.0 | elastic | elastic licen[sc]e( version| v)?( 2 0)?
+elastic-2.0 | elastic | elastic licen[sc]e({v}2( 0)?)?
 sspl-1.0 | server | server side public licen[sc]e
 zlib | zlib | (the )?zlib( libpng)? licen[sc]e
 unlicense | unlicense | (the )?unlicense
@@ -80,42 +88,95 @@ ofl-1.1 | font | (sil )?open font licen[sc]e
 odbl-1.0 | database | open (data commons )?(open )?database licen[sc]e
 odc-by | commons | open data commons attribution licen[sc]e
 pddl | dedication | public domain dedication and licen[sc]e
-ogl-uk-3.0 | government | open government licen[sc]e( version| v)?( 3 0)?
+ogl-uk-3.0 | government | open government licen[sc]e({v}3( 0)?)?
 afl-3.0 | academic | academic free licen[sc]e
 osl-3.0 | open | open software licen[sc]e
-openrail | openrail | (creativeml |bigscience )?open ?rail( m)?( licen[sc]e)?
-llama | llama | llama( 2| 3)? community licen[sc]e
+openrail | openrail rail | (creativeml |bigscience )?(openrail( m)?|open rail m)( licen[sc]e)?|open rail licen[sc]e
+llama | llama | llama( [2-4]( [0-9])?)? community licen[sc]e
 cc-by-nc-nd | cc | cc by nc nd( [1-4]( [05])?)?
 cc-by-nc-sa | cc | cc by nc sa( [1-4]( [05])?)?
 cc-by-nc | cc | cc by nc( [1-4]( [05])?)?
 cc-by-nd | cc | cc by nd( [1-4]( [05])?)?
 cc-by-sa | cc | cc by sa( [1-4]( [05])?)?
 cc0-1.0 | cc0 | cc0( 1 0)?( universal)?
-cc-by-nc-nd | noderivatives | (creative commons )?attribution non ?commercial noderivatives
-cc-by-nc-sa | sharealike | (creative commons )?attribution non ?commercial share ?alike
-cc-by-nc | noncommercial | (creative commons )?attribution noncommercial
-cc-by-sa | sharealike | (creative commons )?attribution share ?alike
-creative-commons | creative | creative commons( attribution)?( licen[sc]e)?
+cc-by-nc-nd | attribution | (creative commons )?attribution non ?commercial no ?deriv(ative)?(s| works)
+cc-by-nc-sa | attribution | (creative commons )?attribution non ?commercial share ?alike
+cc-by-nc | attribution | (creative commons )?attribution non ?commercial
+cc-by-nd | attribution | (creative commons )?attribution no ?deriv(ative)?(s| works)
+cc-by-sa | attribution | (creative commons )?attribution share ?alike
+cc-by | attribution | creative commons attribution( [1-4] [05])?( international| unported| generic)?( licen[sc]e)?
+creative-commons | creative | creative commons( licen[sc]e)?
 public-domain | domain | (in|into) the public domain
 """
 
-# What stands before a licence's name, and how much it says: priority and score.
-_FORMS = [
-    (r"spdx licen[sc]e identifier ", 3, 1.0),
-    (r"(licen[sc]ed|released|distributed|published|available|provided|redistributed?) (under|subject to) "
-     r"((the )?(terms|conditions) (and conditions )?of )?((a|an|the) )?(gnu )?", 2, 0.9),
-    (r"", 1, 0.6),
-]
+# Identifiers that are also common words or short, so they name a licence only after words that announce one.
+_IDENTIFIERS = """
+mit-0 | mit | mit 0
+mit | mit | mit
+x11 | x11 | x11
+isc | isc | isc
+zlib | zlib | zlib
+apache-2.0 | apache apache2 apachev2 | apache{v}2( 0)?
+apache-1.1 | apache | apache 1 1
+gpl | gpl | gpl
+gfdl | gfdl | gfdl( 1 [1-3])?
+mpl-1.1 | mpl | mpl{v}1 1
+mpl-2.0 | mpl mpl2 mplv2 | mpl{v}2( 0)?
+epl-1.0 | epl | epl{v}1( 0)?
+epl-2.0 | epl epl2 eplv2 | epl{v}2( 0)?
+eupl-1.2 | eupl | eupl{v}1 2
+cddl-1.0 | cddl | cddl{v}1 0
+cpl-1.0 | cpl | cpl 1 0
+ms-pl | ms | ms pl
+ms-rl | ms | ms rl
+artistic-2.0 | artistic | artistic 2 0
+bsl-1.0 | bsl | bsl 1 0
+bsl-1.1 | busl | busl 1 1
+elastic-2.0 | elastic | elastic 2 0
+sspl-1.0 | sspl | sspl 1 0
+psf-2.0 | psf python | (psf|python) 2 0
+ruby | ruby | ruby
+php-3.01 | php | php 3 01
+postgresql | postgresql | postgresql
+openssl | openssl | openssl
+ncsa | ncsa | ncsa
+ofl-1.1 | ofl | ofl 1 1
+odbl-1.0 | odbl | odbl 1 0
+odc-by | odc | odc by 1 0
+pddl | pddl | pddl 1 0
+ogl-uk-3.0 | ogl | ogl uk 3 0
+afl-3.0 | afl | afl 3 0
+osl-3.0 | osl | osl 3 0
+cc-by | cc | cc by( [1-4]( [05])?)?
+"""
+
+# An identifier may follow up to three others in one expression, such as "(MIT OR Apache-2.0)".
+# Written out, as a look-behind takes no repeated groups.
+_MORE_WORDS = "(([0-9a-z]{1,2}|clause|only|later|with [a-z]{1,12} exception) )?" * 6
+_EXPRESSION = f"([a-z0-9]{{2,12}} {_MORE_WORDS}(and|or) )?" * 3
+
+_UNDER = (r"(licen[sc]ed|released|distributed|published|available|provided|redistributed?) (under|subject to) "
+          r"((the )?(terms|conditions) (and conditions )?of )?((a|an|the) )?(gnu )?")
 _BASE_SCORE = 0.4
 
 
+def _listed(names: str) -> list[tuple[str, list[str], str]]:
+    rows = [[part.strip() for part in line.split(" | ", 2)] for line in names.strip().splitlines()]
+    return [(label, keywords.split(), name.replace("{v}", "( version| ?v)? ?")) for label, keywords, name in rows]
+
+
 def signature_rules() -> list[dict]:
-    """All rules in order: every form of every licence name."""
-    names = [[part.strip() for part in line.split(" | ")] for line in _NAMES.strip().splitlines()]
-    return [{"order": number, "label": label, "keyword": keyword, "priority": priority, "score": score,
-             "pattern": f"(?<= ){before}({name})(?= )"}
-            for number, (before, priority, score, label, keyword, name) in enumerate(
-                (*form, *name) for form in _FORMS for name in names)]
+    """All rules in order: identifiers in file headers, licences that something is under, and plain names.
+
+    The first two say more than a name alone, so they have a higher priority and score.
+    """
+    names, identifiers = _listed(_NAMES), _listed(_IDENTIFIERS)
+    header = f"(?<= spdx licen[sc]e identifier {_EXPRESSION})"
+    rules = [(3, 1.0, label, ["spdx"], f"(?<= )(?=({name}) ){header}({name})(?= )") for label, _, name in names + identifiers]
+    rules += [(2, 0.9, label, words, f"(?<= ){_UNDER}({name})(?= )") for label, words, name in names + identifiers]
+    rules += [(1, 0.6, label, words, f"(?<= )({name})(?= )") for label, words, name in names]
+    return [{"order": number, "label": label, "keywords": words, "priority": priority, "score": score, "pattern": pattern}
+            for number, (priority, score, label, words, pattern) in enumerate(rules)]
 
 
 def _spaces(text: Column) -> Column:
@@ -168,9 +229,9 @@ def license_statements(docs: DataFrame) -> DataFrame:
     how surely the document states a licence, from 0 to 1.
     """
     rules = signature_rules()
-    rule_type = "array<struct<order:int,label:string,keyword:string,priority:int,score:double,pattern:string>>"
+    rule_type = "array<struct<order:int,label:string,keywords:array<string>,priority:int,score:double,pattern:string>>"
     rule_table = F.from_json(F.lit(json.dumps(rules)), rule_type)
-    keywords = F.array(*[F.lit(k) for k in sorted({r["keyword"] for r in rules})])
+    keywords = F.array(*[F.lit(k) for k in sorted({k for r in rules for k in r["keywords"]})])
 
     # Lower-casing all letters equals lower-casing A-Z here: no other letter becomes one of a base phrase.
     apart = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")
@@ -190,7 +251,7 @@ def license_statements(docs: DataFrame) -> DataFrame:
     base = F.array_compact(F.array(*[F.when(F.contains("words", F.lit(f" {p} ")), label)
                                      for p, label in BASE_PHRASES.items()]))
 
-    candidates = F.filter(rule_table, lambda r: F.array_contains("present", r["keyword"]))
+    candidates = F.filter(rule_table, lambda r: F.arrays_overlap("present", r["keywords"]))
     hits = F.flatten(F.transform(candidates, lambda r: F.transform(_places(F.col("words"), r), lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("longest"), (-r["priority"]).alias("highest"), r["order"].alias("order"),
         s["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"), r["score"].alias("score")))))

@@ -53,6 +53,72 @@ def test_rules_and_suppression(spark):
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == brute(texts[r.doc_id])
 
 
+# Usual ways to name a licence, put together for the test, and the label each should get.
+NAMES = """
+GNU Affero General Public License v3.0 = agpl-3.0,gpl | Affero General Public License = agpl,gpl | AGPLv3 = agpl-3.0
+the AGPL = agpl | GNU Lesser General Public License, version 2.1 = gpl,lgpl-2.1 | LGPL = lgpl | LGPL-2.1 = lgpl-2.1
+GNU Lesser General Public License v3 = gpl,lgpl-3.0 | Lesser General Public License = gpl,lgpl | LGPLv2 = lgpl-2.0
+GNU Library General Public License v2 = gpl,lgpl-2.0 | LGPL3 = lgpl-3.0 | GPL2 = gpl-2.0 | GPLv2 = gpl-2.0 | GPL v2 = gpl-2.0
+GNU General Public License version 2 = gpl,gpl-2.0 | GNU General Public License v3.0 = gpl,gpl-3.0 | GPLv3 = gpl-3.0
+GNU Free Documentation License = gfdl | Apache License, Version 2.0 = apache-2.0 | Apache 2.0 license = apache-2.0
+Apache Software License 1.1 = apache-1.1 | Apache License = apache | MIT No Attribution = mit-0 | MIT-licensed = mit
+Expat License = mit | X11 License = x11 | original BSD license = bsd-4-clause | BSD 3-Clause License = bsd-3-clause
+Simplified BSD License = bsd-2-clause | 0BSD = 0bsd | Zero-Clause BSD = 0bsd | BSD-style license = bsd | ISC License = isc
+Mozilla Public License 1.1 = mpl-1.1 | Mozilla Public License, v. 2.0 = mpl-2.0 | Mozilla Public License = mpl
+Eclipse Public License - v 1.0 = epl-1.0 | Eclipse Public License 2.0 = epl-2.0 | Eclipse Distribution License = edl
+European Union Public Licence v1.2 = eupl-1.2 | Common Development and Distribution License 1.0 = cddl-1.0
+Common Development and Distribution License = cddl | Common Public License = cpl-1.0 | Microsoft Public License = ms-pl
+Microsoft Reciprocal License = ms-rl | Artistic License 2.0 = artistic-2.0 | Artistic License = artistic
+Boost Software License = bsl-1.0 | Business Source License = bsl-1.1 | Elastic License 2.0 = elastic-2.0
+Server Side Public License = sspl-1.0 | zlib/libpng license = zlib | The Unlicense = unlicense | WTFPL = wtfpl
+Python Software Foundation License = psf-2.0 | Ruby License = ruby | PHP License = php-3.01 | PostgreSQL License = postgresql
+OpenSSL License = openssl | University of Illinois/NCSA Open Source License = ncsa | SIL Open Font License = ofl-1.1
+Open Data Commons Open Database License = odbl-1.0 | Open Data Commons Attribution License = odc-by
+Public Domain Dedication and License = pddl | Open Government Licence v3.0 = ogl-uk-3.0 | Academic Free License = afl-3.0
+Open Software License = osl-3.0 | CreativeML Open RAIL-M = openrail | BigScience OpenRAIL-M = openrail
+Llama 3.1 Community License = llama | CC BY-NC-ND 4.0 = cc-by,cc-by-nc-nd | CC BY-NC-SA = cc-by,cc-by-nc-sa
+CC BY-NC = cc-by,cc-by-nc | CC BY-ND = cc-by,cc-by-nd | CC BY-SA 3.0 = cc-by,cc-by-sa | CC0 1.0 Universal = cc0-1.0
+Attribution-NonCommercial-NoDerivs 3.0 = cc-by-nc-nd | Attribution-NonCommercial-Share Alike = cc-by-nc-sa
+Attribution-Non-Commercial = cc-by-nc | Creative Commons Attribution-NoDerivatives = cc-by-nd
+Attribution-ShareAlike = cc-by-sa | Creative Commons Attribution 4.0 International License = cc-by
+Creative Commons = creative-commons | released into the public domain = public-domain
+"""
+HEADERS = """
+MIT = mit | MIT-0 = mit-0 | X11 = x11 | ISC = isc | Zlib = zlib | Apache-2.0 = apache-2.0 | Apache-1.1 = apache-1.1
+GPL-2.0-or-later = gpl-2.0 | GPL-3.0-only = gpl-3.0 | LGPL-2.1-only = lgpl-2.1 | AGPL-3.0 = agpl-3.0 | GFDL-1.3 = gfdl
+BSD-2-Clause = bsd-2-clause | BSD-3-Clause = bsd-3-clause | 0BSD = 0bsd | MPL-1.1 = mpl-1.1 | MPL-2.0 = mpl-2.0
+EPL-1.0 = epl-1.0 | EPL-2.0 = epl-2.0 | EUPL-1.2 = eupl-1.2 | CDDL-1.0 = cddl-1.0 | CPL-1.0 = cpl-1.0 | MS-PL = ms-pl
+MS-RL = ms-rl | Artistic-2.0 = artistic-2.0 | BSL-1.0 = bsl-1.0 | BUSL-1.1 = bsl-1.1 | Elastic-2.0 = elastic-2.0
+SSPL-1.0 = sspl-1.0 | PSF-2.0 = psf-2.0 | Ruby = ruby | PHP-3.01 = php-3.01 | PostgreSQL = postgresql | OpenSSL = openssl
+NCSA = ncsa | OFL-1.1 = ofl-1.1 | ODbL-1.0 = odbl-1.0 | ODC-By-1.0 = odc-by | PDDL-1.0 = pddl | OGL-UK-3.0 = ogl-uk-3.0
+AFL-3.0 = afl-3.0 | OSL-3.0 = osl-3.0 | CC-BY-4.0 = cc-by | CC-BY-SA-4.0 = cc-by,cc-by-sa | CC0-1.0 = cc0-1.0 | GPL = gpl
+(MIT OR Apache-2.0) = apache-2.0,mit | Apache-2.0 WITH LLVM-exception OR GPL-2.0-or-later OR MIT = apache-2.0,gpl-2.0,mit
+MIT Copyright Stanford and Ruby = mit
+"""
+
+
+def listed(statements):
+    return [tuple(s.strip().split(" = ")) for line in statements.strip().splitlines() for s in line.split(" | ")]
+
+
+def test_usual_ways_to_state_each_licence(spark):
+    cases = [(t, labels, 0.4) for t, labels in listed(NAMES)]
+    cases += [(f"# SPDX-License-Identifier: {t}", labels, 1.0) for t, labels in listed(HEADERS)]
+    cases += [(f"Licensed under {t}.", labels, 0.9) for t, labels in listed(HEADERS)[:-3]]
+    frame = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id INT, text STRING")
+    got = {r.doc_id: r for r in licenses.license_statements(frame).collect()}
+    wrong = [(c, got[i].labels, got[i].score) for i, c in enumerate(cases) if got[i].labels != c[1] or got[i].score < c[2]]
+    assert not wrong
+
+
+def test_every_name_is_tried_and_has_its_keyword():
+    texts = [" " + " ".join(WORD.findall(t.translate(LOWER))) + " " for t, _ in listed(NAMES)]
+    for rule in licenses.signature_rules():
+        found = [t for t in texts if re.search(rule["pattern"], t)] if rule["priority"] == 1 else []
+        assert found or rule["priority"] > 1, rule
+        assert all(set(rule["keywords"]) & set(t.split()) for t in found), rule
+
+
 def test_empty_table_and_rule_count(spark):
     assert licenses.license_statements(spark.createDataFrame([], "doc_id LONG, text STRING")).count() == 0
     assert len(licenses.signature_rules()) > 200
