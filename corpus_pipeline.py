@@ -7,6 +7,7 @@ stage and a lost executor re-reads a table instead of repeating the stages befor
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isoframe.llm import chunk_dedup, contamination, packing, quality, signature_tree
 from isoframe.llm.tokens import tokenizer_path
@@ -15,18 +16,21 @@ from isoframe.sources.tables import table_path
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier finds more likely good than bad."""
-    return quality.keep_good(docs, quality.quality_model(spark, sf_dir))
+    """Documents that the quality classifier finds more likely good than bad.
+
+    Each row gets a ``row_id``, by which the next two stages tell rows apart once it is written.
+    """
+    return quality.keep_good(docs, quality.quality_model(spark, sf_dir)).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal text."""
-    return chunk_dedup.drop_exact_duplicates(docs)
+    return chunk_dedup.drop_exact_duplicates(docs, "row_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    return signature_tree.keep_one_of_each(docs)
+    return signature_tree.keep_one_of_each(docs, row_id="row_id").drop("row_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoframe.llm.sieve import without
+from isoframe.llm.sieve import keep_one_row
 from isoframe.session import materialise
 from isoframe.sources.tables import table_path
 
@@ -62,9 +62,12 @@ def exact_duplicates(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F
         (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns."""
-    return without(docs, materialise(exact_duplicates(docs).where(~F.col("kept")).select("doc_id")))
+def drop_exact_duplicates(docs: DataFrame, row_id: str | None = None) -> DataFrame:
+    """One row of ``docs`` for each text, also where rows share a ``doc_id`` or have none.
+
+    ``row_id`` names a column that tells the rows apart, see ``keep_one_row``.
+    """
+    return keep_one_row(docs, lambda rows: exact_duplicates(rows).where(~F.col("kept")), row_id)
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoframe.functions.graph import connected_components
-from isoframe.llm.sieve import concerned, without
+from isoframe.llm.sieve import concerned, keep_one_row
 from isoframe.llm.words import BLANK_SEPARATED, mix, row_slices, run_hashes, text_bytes, word_hashes, word_spans
 from isoframe.session import materialise
 from isoframe.sources.tables import table_path
@@ -322,9 +322,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near duplicates."""
-    return without(docs, materialise(near_duplicates(docs, words, percent).where("component_id != doc_id").select("doc_id")))
+def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, row_id: str | None = None) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the smallest ``doc_id``.
+
+    ``row_id`` names a column that tells the rows apart, see ``keep_one_row``.
+    """
+    return keep_one_row(docs, lambda rows: near_duplicates(rows, words, percent).where("component_id != doc_id"), row_id)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -47,6 +47,17 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in brute(rows) if r[3])
 
 
+@pytest.mark.parametrize("row_id", [None, "row_id"])
+def test_dropping_decides_by_row(spark, row_id):
+    rows = [(5, "one text"), (5, "one text"), (7, "one text"), (None, "one text"), (None, "no id"), (None, "no id"),
+            (7, "only here"), (3, "two"), (2, "t wo")]
+    frame = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id LONG, text STRING, row_id LONG")
+    kept = chunk_dedup.drop_exact_duplicates(frame, row_id)
+    assert kept.columns == frame.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(5, "one text"), (None, "no id"), (7, "only here"), (2, "t wo")}
+    assert kept.count() == 4
+
+
 def test_whole_tables(spark, odd):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).collect()]
     assert sorted(map(tuple, chunk_dedup.document_duplicates(spark, odd).collect())) == brute(rows)

@@ -90,7 +90,10 @@ def test_rows_without_id_and_repeated_rows(spark):
     frame = spark.createDataFrame(rows, "doc_id LONG, text STRING")
     got = sorted(map(str, map(tuple, st.near_duplicates(frame).collect())))
     assert got == sorted(map(str, [(None, 3, None), (5, 3, 5), (5, 3, 5), (5, 1, 5), (7, 3, 5), (3, 0, 3)]))
-    assert sorted(r.doc_id or 0 for r in st.keep_one_of_each(frame).collect()) == [0, 3, 5, 5, 5]
+    kept = st.keep_one_of_each(frame).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(5, text), (5, "other words"), (3, None)]))
+    nameless = spark.createDataFrame([(None, text), (None, text + " eight nine ten eleven"), (None, text)], frame.schema)
+    assert sorted(r.text for r in st.keep_one_of_each(nameless).collect()) == sorted({r.text for r in nameless.collect()})
 
 
 def test_empty_table(spark):
