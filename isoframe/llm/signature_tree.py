@@ -265,7 +265,7 @@ def _join_trees(members: DataFrame, texts: DataFrame, length: int, percent: int,
         carried = materialise(open_docs.join(shares, "group").where(
             F.pmod(F.xxhash64("vertex", F.lit(round_number)), "shares") == 0).select(members.columns))
         if carried.isEmpty():
-            if open_docs.isEmpty():
+            if round_number and open_docs.isEmpty():    # in round 0, all first trees may be empty
                 return members
             round_number += 1
             continue

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from isoframe.llm import signature_tree as st
 
@@ -96,5 +97,14 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert sorted(r.text for r in st.keep_one_of_each(nameless).collect()) == sorted({r.text for r in nameless.collect()})
 
 
+def test_long_copies_are_joined_when_the_first_tree_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(st, "TREE_SHINGLES", 80)         # four trees for three texts of 96 shingles
+    ids = [r.id for r in spark.range(100).groupBy(F.expr("pmod(xxhash64(id), 4)").alias("tree")).agg(
+        F.min("id").alias("id")).where("tree > 0").collect()]
+    text = " ".join(f"word{i}" for i in range(99))
+    frame = spark.createDataFrame([(i, f"{text} end{i}") for i in ids], "doc_id LONG, text STRING")
+    assert sorted(map(tuple, st.near_duplicates(frame).collect())) == [(i, 96, min(ids)) for i in sorted(ids)]
+
+
 def test_empty_table(spark):
     assert st.near_duplicates(spark.createDataFrame([], "doc_id LONG, text STRING")).count() == 0
