@@ -39,8 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of power-of-two length, each of one document."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Sequences of power-of-two length, each of one document, from buckets of equal length."""
+    return packing.in_buckets(packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json")))
 
 
 STAGES = [

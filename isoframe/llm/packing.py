@@ -7,7 +7,7 @@ piece is a sequence of its own, so no sequence holds text of two documents and
 none needs padding. Sequences of equal length share a bucket, from which batches
 of one shape are drawn.
 
-Documents are independent, so nothing is shuffled. A null text is an empty one
+Documents are independent, so nothing is shuffled; each task writes its own part of every bucket. A null text is an empty one
 and gives the end id alone; repeated rows are packed each on its own.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoframe.llm.tokens import shared_encoder, tokenizer_path
+from isoframe.session import scratch_path
 from isoframe.sources.tables import table_path
 
 LONGEST = 2048
@@ -75,10 +76,18 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
+def in_buckets(sequences: DataFrame) -> DataFrame:
+    """``sequences`` written in buckets of equal length and read from there."""
+    spark = sequences.sparkSession
+    path = scratch_path(spark, "sequences")
+    write_buckets(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(sequences.columns)
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens, with a checksum of each one's ids."""
+    """All documents packed into buckets of sequences of at most 2048 tokens, with a checksum of each one's ids."""
     path = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
     docs = spark.read.parquet(table_path(root, "documents"))
-    return pack_documents(docs, path).select(
+    return in_buckets(pack_documents(docs, path)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

@@ -8,8 +8,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from isoframe.llm import packing, token_counts
 from isoframe.llm.tokens import TextEncoder
 
@@ -75,6 +77,17 @@ def test_pieces_join_to_the_document(spark, odd, tmp_path):
     assert pieces == {d: whole.encode(t or "", add_special_tokens=False).ids + [1] for d, t in texts.items()}
 
 
+def test_sequences_come_from_buckets_of_equal_length(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    plain = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    last_stage = corpus_pipeline.pack(spark, docs, odd)
+    assert last_stage.schema == plain.schema and sorted(last_stage.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert corpus_pipeline.pack(spark, docs.limit(0), odd).count() == 0
+    for packed in (last_stage, packing.packed_sequences(spark, odd)):
+        rows = packed.select("length", F.input_file_name().alias("file")).collect()
+        assert rows and all(f"/length={r.length}/" in r.file for r in rows)
+
+
 def test_reports_cover_every_document(spark, odd):
     n = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
     counts = token_counts.document_token_counts(spark, odd).collect()
