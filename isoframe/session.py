@@ -66,3 +66,13 @@ def materialise(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str, **options):
+    """``df`` written as a table below the checkpoint root and read from there.
+
+    Unlike a checkpoint, the table is compressed and later steps read only the columns they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
