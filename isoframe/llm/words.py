@@ -17,6 +17,7 @@ BLANK_SEPARATED = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
 ALPHANUMERIC = np.array([b > 0x7F or chr(b).isalnum() for b in range(256)])
 
+_AS_IS = np.arange(256, dtype=np.uint8)
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -63,13 +64,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word, A-Z read as a-z.
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, case: bool = False) -> np.ndarray:
+    """One 64-bit hash per word, A-Z read as a-z unless ``case`` matters.
 
     A polynomial over the bytes is summed once per slice; the difference of two
     sums, shifted back by the word's start, is the word's own polynomial.
     """
-    out = np.empty(len(starts), dtype=np.uint64)
+    out, letters = np.empty(len(starts), dtype=np.uint64), _AS_IS if case else _LOWER
     up, down = _powers(_BASE, _SLICE), _powers(_BASE_INVERSE, _SLICE)
     first = 0
     while first < len(starts):
@@ -79,7 +80,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         if size > len(up):                    # a single word longer than a slice
             up, down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
         sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum((_LOWER[data[low:low + size]].astype(np.uint64) + np.uint64(1)) * up[:size], out=sums[1:])
+        np.cumsum((letters[data[low:low + size]].astype(np.uint64) + np.uint64(1)) * up[:size], out=sums[1:])
         a, b = starts[first:last] - low, ends[first:last] - low
         out[first:last] = mix((sums[b] - sums[a]) * down[a])
         first = last
