@@ -37,6 +37,8 @@ from isoframe.sources.tables import table_path
 SPREAD, PROBES = 8, 3
 #: Sketches keep impacts in this unit, rounded up; the largest impact is a million.
 UNIT = 4096
+#: How many times the wanted documents are scored to find the score that others must reach.
+AHEAD = 10
 #: Words of queries that are looked up at once (some 100 bytes each in every task).
 BLOCK_WORDS = 200_000
 
@@ -77,6 +79,14 @@ class Queries:
         weights = np.floor(1000 * np.log((2 * documents + 2) / (2 * held + 1))).astype(np.int64)
         self.weights, self.documents, self.terms = weights[self.entry], documents, terms
 
+    def times(self, words: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each of the different words occurs in a document with these sorted words and counts."""
+        out = np.zeros(len(self.words), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
+        out[at[known]] = times[known]
+        return out
+
     def length_share(self, length: int) -> int:
         return 10 + 90 * length * self.documents // self.terms
 
@@ -100,18 +110,17 @@ def _blocks(queries: DataFrame, block_words: int):
         yield Queries(ids, texts)
 
 
-def _corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[int, int, dict[int, int]]:
-    """Documents with words, their words, and for each of the sorted ``words`` the documents that hold it."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def _corpus_counts(docs: DataFrame, queries: Queries) -> tuple[int, int, dict[int, int]]:
+    """Documents with words, their words, and for each of the queries' words the documents that hold it."""
+    shared = docs.sparkSession.sparkContext.broadcast(queries)
 
     def count(batches):
-        wanted = shared.value
-        held, filled, total = np.zeros(len(wanted), dtype=np.int64), 0, 0
+        held, filled, total = np.zeros(len(shared.value.words), dtype=np.int64), 0, 0
         for batch in batches:
             for found, times in _texts_words(batch.column(0)):
                 filled += len(found) > 0
                 total += int(times.sum())
-                held[np.flatnonzero(np.isin(wanted, found, assume_unique=True))] += 1
+                held += shared.value.times(found, times) > 0
         word = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(([-2, -1], word)), pa.int64()),
                                           pa.array(np.concatenate(([filled, total], held[word])), pa.int64())], names=["word", "n"])
@@ -149,15 +158,18 @@ def _bounds(index: DataFrame, queries, least: np.ndarray | None, top: int) -> Da
     """Upper bounds by document and query: all from ``least`` on, or without it the ``top`` highest of each task."""
     def look_up(batches):
         block, places = queries.value, {}
-        best = np.empty((0, len(block.ids)), dtype=np.int64), pa.array([], pa.int64())
+        best, best_ids = np.empty((0, len(block.ids)), dtype=np.int64), None
 
-        def rows(names, bounds, doc, query):
-            return pa.RecordBatch.from_arrays([names.take(pa.array(doc)), pa.array(query, pa.int32()),
+        def rows(ids, bounds, doc, query):
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(query, pa.int32()),
                                                pa.array(bounds[doc, query], pa.int64())], names=["doc_id", "query", "bound"])
 
-        names = None
+        def highest(bounds):
+            return np.argpartition(-bounds, top, axis=0)[:top] if len(bounds) > top else \
+                np.repeat(np.arange(len(bounds))[:, None], bounds.shape[1], axis=1)
+
         for batch in batches:
-            bounds = np.zeros((batch.num_rows, len(block.ids)), dtype=np.int64)
+            ids, bounds = batch.column(0), np.zeros((batch.num_rows, len(block.ids)), dtype=np.int64)
             for i, sketch in enumerate(batch.column(1)):
                 sketch = np.frombuffer(sketch.as_buffer(), dtype=np.uint8)
                 if len(sketch):
@@ -165,20 +177,17 @@ def _bounds(index: DataFrame, queries, least: np.ndarray | None, top: int) -> Da
                         places[len(sketch)] = _coordinates(block.words, len(sketch))
                     bounds[i] = block.scores(sketch[places[len(sketch)]].min(axis=0).astype(np.int64) * UNIT)
             if least is not None:
-                yield rows(batch.column(0), bounds, *np.nonzero(bounds >= least))
-                continue
-            # One batch after the other, the highest bounds of each query so far.
-            if names is not None:
-                bounds, ids = np.concatenate((best, bounds)), pa.concat_arrays([names, batch.column(0)])
-            else:
-                ids = batch.column(0)
-            keep = np.unique(np.argsort(-bounds, axis=0, kind="stable")[:top])
-            best, names = bounds[keep], ids.take(pa.array(keep))
-        if names is not None:
-            highest = np.argsort(-best, axis=0, kind="stable")[:top]
-            doc, query = highest.ravel(), np.tile(np.arange(len(block.ids)), len(highest))
+                yield rows(ids, bounds, *np.nonzero(bounds >= least))
+            else:                                   # keep what is among the highest of a query so far
+                if best_ids is not None:
+                    ids, bounds = pa.concat_arrays([best_ids, ids]), np.concatenate((best, bounds))
+                keep = np.unique(highest(bounds))
+                best, best_ids = bounds[keep], ids.take(pa.array(keep))
+        if best_ids is not None:
+            doc = highest(best)
+            query = np.broadcast_to(np.arange(len(block.ids)), doc.shape)
             some = best[doc, query] > 0
-            yield rows(names, best, doc[some], query[some])
+            yield rows(best_ids, best, doc[some], query[some])
 
     id_type = index.schema["doc_id"].dataType.simpleString()
     return index.where("doc_id IS NOT NULL").mapInArrow(look_up, f"doc_id {id_type}, query INT, bound BIGINT")
@@ -195,10 +204,8 @@ def _scored(docs: DataFrame, pairs: DataFrame, queries) -> DataFrame:
             doc, query, scores = [], [], []
             for i, (words, times) in enumerate(_texts_words(batch.column(1))):
                 if len(words):
-                    at = np.minimum(np.searchsorted(words, block.words), len(words) - 1)
-                    times_here = np.where(words[at] == block.words, times[at], 0).astype(np.int64)
                     asked = np.array(batch.column(2)[i].as_py())
-                    got = block.scores(impact(times_here, block.length_share(int(times.sum()))))[asked]
+                    got = block.scores(impact(block.times(words, times), block.length_share(int(times.sum()))))[asked]
                     doc += [i] * int((got > 0).sum())
                     query += asked[got > 0].tolist()
                     scores += got[got > 0].tolist()
@@ -227,13 +234,13 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 10, block_words: int
     for block in _blocks(queries, block_words):
         if not block.ids:
             continue
-        documents, terms, frequency = _corpus_counts(docs, block.words)
+        documents, terms, frequency = _corpus_counts(docs, block)
         if not documents:
             break
         block.weigh(documents, terms, frequency)
         index = index or build_index(docs, documents, terms)
         shared = spark.sparkContext.broadcast(block)
-        likely = _scored(docs, _first(_bounds(index, shared, None, top), "bound", top), shared)
+        likely = _scored(docs, _first(_bounds(index, shared, None, AHEAD * top), "bound", AHEAD * top), shared)
         last = dict(_first(likely, "score", top).where(F.col("rank") == top).select("query", "score").collect())
         least = np.array([last.get(i, 1) for i in range(len(block.ids))], dtype=np.int64)
         best = _first(_scored(docs, _bounds(index, shared, least, top), shared), "score", top)
