@@ -6,9 +6,9 @@ texts. On the texts so scaled, dual coordinate descent fits a linear model with
 hinge loss, and a logistic curve fitted on labelled texts set aside turns its
 margins into scores from 0 to 1.
 
-The log ratios count all labelled texts. The linear model is fitted on the driver on
-about ``SAMPLE`` of them at most, chosen by a hash. Scoring needs one array of
-weights and moves no text.
+The model is fitted on the driver on about ``SAMPLE`` labelled texts at most. They are chosen
+among the labels by a hash of their ids, so the labels that are broadcast to the texts are few
+however many there are. Scoring needs one array of weights and moves no text.
 
 A null text is an empty one, without features, and gets the score of the
 constant term. Rows whose label is null are not learnt from.
@@ -25,7 +25,7 @@ from isoframe.llm.words import BLANK_SEPARATED, row_slices, text_bytes, word_has
 from isoframe.sources.tables import table_path
 
 BUCKETS = 1 << 17
-#: Most labelled texts that the linear model is fitted on.
+#: Most labelled texts that a model is fitted on.
 SAMPLE = 10_000
 THRESHOLD = 0.7
 SMOOTHING = 1.0
@@ -64,25 +64,13 @@ def text_features(column):
             yield _features(data[offsets[row]:offsets[row + 1]], words[counts[row]:counts[row + 1]])
 
 
-def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, int]:
-    """Per feature, the log of its share in good over its share in bad texts; and the number of texts."""
-    def count(batches):
-        totals, rows = np.zeros((2, BUCKETS), dtype=np.int64), 0
-        for batch in batches:
-            rows += batch.num_rows
-            for label, found in zip(batch.column(1).to_pylist(), text_features(batch.column(0))):
-                totals[label, found] += 1
-        used = np.append(np.flatnonzero(totals.any(axis=0)), BUCKETS)     # the last row carries the number of texts
-        bad, good = (np.append(t, n)[used] for t, n in zip(totals, (0, rows)))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bad), pa.array(good)], names=["feature", "bad", "good"])
-
-    counts = np.zeros((2, BUCKETS + 1))
-    # At most one row per feature reaches the driver, however many texts there are.
-    for feature, bad, good in labelled.select("text", "label").mapInArrow(count, "feature BIGINT, bad BIGINT, good BIGINT") \
-            .groupBy("feature").agg(F.sum("bad"), F.sum("good")).collect():
-        counts[:, feature] = bad, good
-    bad, good = counts[:, :-1] + SMOOTHING
-    return np.log(good / good.sum()) - np.log(bad / bad.sum()), int(counts[1, -1])
+def log_count_ratios(texts: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Per feature, the log of its share in good over its share in bad texts."""
+    counts = np.full((2, BUCKETS), SMOOTHING)
+    for found, label in zip(texts, good.astype(int)):
+        counts[label, found] += 1
+    bad, good = np.log(counts) - np.log(counts.sum(axis=1, keepdims=True))
+    return good - bad
 
 
 def _scaled(found: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -130,23 +118,26 @@ class QualityModel:
         return 1 / (1 + np.exp(-self.curve[0] * self.margins(text_features(column)) - self.curve[1]))
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit a model to ``labelled`` (``doc_id``, ``text``, ``label`` 1 for good and 0 for bad)."""
-    labelled = labelled.where("label IN (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
-    ratios, n_texts = log_count_ratios(labelled)
-    share = int(min(1.0, sample / max(n_texts, 1)) * (1 << 20))
+def sampled(labels: DataFrame, most: int = SAMPLE) -> DataFrame:
+    """About ``most`` of the ``labels`` (``doc_id``, ``label`` 1 for good and 0 for bad), the same ones in every run."""
+    labels = labels.where("label IN (0, 1)")
+    share = int(min(1.0, most / max(labels.count(), 1)) * (1 << 20))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
+
 
+def train(labelled: DataFrame) -> QualityModel:
+    """Fit a model to ``labelled`` (``doc_id``, ``text``, ``label``), all of which goes to the driver as features."""
     def extract(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f.astype(np.int32) for f in text_features(batch.column(0))], pa.list_(pa.int32())), batch.column(1)],
-                names=["features", "label"])
+            found = pa.array([f.astype(np.int32) for f in text_features(batch.column(0))], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([found, batch.column(1), batch.column(2)], names=["features", "label", "place"])
 
-    rows = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share).select("text", F.col("label").cast("int")) \
-        .mapInArrow(extract, "features ARRAY<INT>, label INT").toArrow()
+    rows = labelled.where("label IN (0, 1)").select("text", F.col("label").cast("int"), F.xxhash64("doc_id", "text")) \
+        .mapInArrow(extract, "features ARRAY<INT>, label INT, place BIGINT").toArrow().sort_by("place")
     texts = [row.values.to_numpy() for row in rows.column("features")]
     good = rows.column("label").to_numpy() == 1
     aside = np.arange(len(texts)) % 5 == 0
+    ratios = log_count_ratios(texts, good)
     weights, constant = fit_margins([t for t, a in zip(texts, aside) if not a], good[~aside], ratios)
     model = QualityModel(ratios, weights, constant, (0.0, 0.0))
     model.curve = fit_curve(model.margins(t for t, a in zip(texts, aside) if a), good[aside])
@@ -185,10 +176,10 @@ def is_held_out() -> Column:
 
 
 def quality_model(spark: SparkSession, root: str) -> QualityModel:
-    """A model of the labelled documents that are not held out."""
+    """A model of a sample of the labelled documents that are not held out."""
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", F.col("quality").alias("label"))
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    return train(docs.where(~is_held_out()).join(labels, "doc_id"))
+    return train(docs.join(F.broadcast(sampled(labels.where(~is_held_out()))), "doc_id"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def keep_one_row(docs: DataFrame, copies: Callable[[DataFrame], DataFrame], row_
     without one last. ``row_id`` names a column that tells all rows apart and is the same
     whenever ``docs`` is read; without it, the rows are numbered and written down first.
     """
-    columns, key = docs.columns, row_id or "_row_id"
+    columns, key = docs.columns, row_id or "_".join(["row", *docs.columns])      # no column is called so
     if row_id is None:
         docs = materialise(docs.withColumn(key, F.monotonically_increasing_id()))
     own_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("name"), F.col(key).alias("row"))

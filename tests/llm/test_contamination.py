@@ -59,7 +59,7 @@ def test_matches_equal_a_word_by_word_search(spark, block_words):
 
 def test_suffix_array_orders_suffixes():
     rng = np.random.default_rng(3)
-    words = np.append(rng.integers(0, 3, 400), 0).astype(np.uint64)
+    words = np.append(rng.integers(1, 4, 400), 0).astype(np.uint64)
     got = c.suffix_array(words)
     assert sorted(got) == list(range(len(words)))
     suffixes = [words[i:].tolist() for i in got]

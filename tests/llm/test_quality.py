@@ -39,3 +39,10 @@ def test_without_labels_and_without_rows(spark):
     model = quality.train(made_up(spark).where("label IS NULL"))
     assert [r.score for r in quality.score_quality(made_up(spark).limit(1), model).collect()] == [0.5]
     assert quality.score_quality(made_up(spark).where("false"), model).count() == 0
+
+
+def test_sample_is_bounded_and_the_same_in_every_run(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS label")
+    first = quality.sampled(labels, 500)
+    assert 400 < first.count() < 600 and first.exceptAll(quality.sampled(labels.repartition(7), 500)).isEmpty()
+    assert quality.sampled(labels.unionByName(spark.sql("SELECT 1L AS doc_id, CAST(NULL AS INT) AS label"))).where("label IS NULL").isEmpty()
