@@ -22,12 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isoframe.llm.tokens import LATIN, MOST_PARTS, PartCache, byte_letters, tokenizer_path
+from isoframe.llm.tokens import LATIN, PartCache, byte_letters, tokenizer_path
 from isoframe.sources.tables import table_path
 
 #: A context window in tokens, beyond which a document needs cutting.
 TOKEN_LIMIT = 1024
 
+#: Pieces remembered before all are forgotten, which bounds a task's memory.
+MOST_PARTS = 1_500_000
+
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # Texts of these characters are split here as the tokenizer splits them, which is faster.
 _PLAIN = re.compile(rf"[ -~\n{LATIN}]*")

@@ -14,8 +14,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts remembered before the older half is forgotten, which bounds a task's memory.
-MOST_PARTS = 1_500_000
+#: Bytes of parts remembered before the older half is forgotten, which bounds a task's memory.
+MOST_BYTES = 64_000_000
+#: What a remembered part takes besides its letters.
+PART_BYTES = 200
 
 # Spark keeps all cores busy; threads of the tokenizer library would only wait for each other.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -56,15 +58,16 @@ class PartCache:
     """
 
     def __init__(self, measure):
-        self.measure, self.young, self.old = measure, {}, {}
+        self.measure, self.young, self.old, self.size = measure, {}, {}, 0
 
     def of_text(self, text: str) -> list:
         first, *rest = split_parts(text)
-        if len(self.young) > MOST_PARTS // 2:
-            self.young, self.old = {}, self.young
+        if self.size > MOST_BYTES // 2:
+            self.young, self.old, self.size = {}, self.young, 0
         known, old = self.young, self.old
         new = {part for part in rest if part not in known}
         known.update((part, old[part]) for part in new if part in old)
+        self.size += sum(PART_BYTES + 4 * len(part) for part in new)
         new = [part for part in new if part not in known]
         if new:
             known.update(zip(new, self.measure([" " + part for part in new])))
@@ -81,7 +84,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        self.model, self.pieces = tokenizer.model, {}
+        self.model, self.pieces, self.size = tokenizer.model, {}, 0
         self.parts = PartCache(lambda parts: [
             np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
         probe = "It's  ÀN éx-12 they'LL!?\nwe've"
@@ -92,9 +95,11 @@ class TextEncoder:
         if not self.by_words or "<|" in text or not _PLAIN.fullmatch(text):
             return b"".join(self.parts.of_text(text))
         found = _WORD_PIECES.findall(text.lower())
-        if len(self.pieces) > MOST_PARTS:
-            self.pieces.clear()
-        for piece in set(found).difference(self.pieces):
+        if self.size > MOST_BYTES // 2:
+            self.pieces, self.size = {}, 0
+        new = set(found).difference(self.pieces)
+        self.size += sum(PART_BYTES + 4 * len(piece) for piece in new)
+        for piece in new:
             self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(byte_letters(piece))])
         return b"".join(map(self.pieces.__getitem__, found))
 
