@@ -31,8 +31,9 @@ for _i, _b in enumerate(b"ACGT"):
     _LUT[_b] = _i
 
 
-def _encode_chunk(data: np.ndarray, starts: np.ndarray, lens: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Canonical codes of all k-mers of the given rows; -1 where a k-mer is not ACGT."""
+def _encode_chunk(data: np.ndarray, starts: np.ndarray, lens: np.ndarray, k: int,
+                  canonical: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Canonical codes (or those of the k-mers as written) of the given rows; -1 where a k-mer is not ACGT."""
     n = np.maximum(lens - k + 1, 0)
     total = int(n.sum())
     counts = n.astype(np.int32)
@@ -49,12 +50,12 @@ def _encode_chunk(data: np.ndarray, starts: np.ndarray, lens: np.ndarray, k: int
         v &= 3
         fwd = (fwd << 2) | v
         rev |= (3 - v) << (2 * j)
-    codes = np.minimum(fwd, rev)
+    codes = np.minimum(fwd, rev) if canonical else fwd
     codes[bad] = -1
     return counts, codes
 
 
-def _codes_array(seqs: pa.Array, k: int) -> pa.Array:
+def _codes_array(seqs: pa.Array, k: int, canonical: bool = True) -> pa.Array:
     if isinstance(seqs, pa.ChunkedArray):
         seqs = seqs.combine_chunks()
     seqs = seqs.cast(pa.large_string()).fill_null("")
@@ -70,7 +71,7 @@ def _codes_array(seqs: pa.Array, k: int) -> pa.Array:
         while end < len(lens) and (end == row or bases + lens[end] <= _CHUNK_BASES):
             bases += lens[end]
             end += 1
-        c, v = _encode_chunk(data, starts[row:end], lens[row:end], k)
+        c, v = _encode_chunk(data, starts[row:end], lens[row:end], k, canonical)
         all_counts.append(c)
         all_codes.append(v)
         row = end
@@ -80,8 +81,8 @@ def _codes_array(seqs: pa.Array, k: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), pa.array(codes, pa.int64()))
 
 
-def kmer_codes(seq: Column | str, k: int) -> Column:
-    """Array of canonical k-mer codes of one sequence, in position order (-1 = not ACGT).
+def kmer_codes(seq: Column | str, k: int, canonical: bool = True) -> Column:
+    """Array of k-mer codes of one sequence, in position order (-1 = not ACGT).
 
     ``seq`` must be upper case. Use it on sequences of bounded length (reads,
     or pieces from ``sequence_pieces``).
@@ -91,7 +92,7 @@ def kmer_codes(seq: Column | str, k: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def codes(s: pa.Array) -> pa.Array:
-        return _codes_array(s, k)
+        return _codes_array(s, k, canonical)
 
     return codes(F.col(seq) if isinstance(seq, str) else seq)
 
@@ -114,17 +115,18 @@ def sequence_pieces(df: DataFrame, seq: str, k: int, keep: list[str], piece: int
 
 
 def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],
-                    short: bool = False, pos_col: str = "pos") -> DataFrame:
+                    short: bool = False, pos_col: str = "pos", canonical: bool = True) -> DataFrame:
     """One row per A/C/G/T k-mer of ``seq``: ``keep``, 0-based ``pos`` and ``code``.
 
     ``seq`` must already be upper case. ``short=True`` skips the cut for
-    sequences that are short by nature (reads).
+    sequences that are short by nature (reads). ``canonical=False`` tells a k-mer from
+    its reverse complement.
     """
     if short:
         base = df.select(*keep, F.lit(0).cast("bigint").alias("_off"), F.col(seq).alias("_seq"))
     else:
         base = sequence_pieces(df, seq, k, keep)
-    exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k)).alias("_i", "code"))
+    exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k, canonical)).alias("_i", "code"))
     return exploded.where(F.col("code") >= 0) \
         .select(*keep, (F.col("_off") + F.col("_i")).alias(pos_col), "code")
 
@@ -170,3 +172,16 @@ def kmer_hashes_below(seq: Column | str, limit: Column, k: int) -> Column:
 def decode(code: int, k: int) -> str:
     """Text of a k-mer code (for inspection and tests)."""
     return "".join("ACGT"[(code >> (2 * (k - 1 - i))) & 3] for i in range(k))
+
+
+def equal_letters(a: Column | str, b: Column | str) -> Column:
+    """At how many places two ASCII texts of equal length agree; 0 if one is null."""
+    @F.arrow_udf("bigint")
+    def same(x: pa.Array, y: pa.Array) -> pa.Array:
+        both = [np.frombuffer("".join(side.fill_null("").to_pylist()).encode(), dtype=np.uint8) for side in (x, y)]
+        lens = np.array([len(v.as_py() or "") for v in x], dtype=np.int64)
+        before = np.concatenate(([0], np.cumsum(both[0] == both[1])))
+        ends = np.cumsum(lens)
+        return pa.array(before[ends] - before[ends - lens], pa.int64())
+
+    return same(a, b)

@@ -20,13 +20,18 @@ def plasmid_linked_genes(hits: DataFrame, min_cov: float = genes.DEFAULT_MIN_COV
     Such genes may spread between bacteria. Both kinds of hits come from the latest report of
     their database and must pass the cutoffs; where they lie on the contig does not matter.
     """
-    passing = genes.latest_reports(hits.where(F.col("db").isin(RESISTANCE_DB, REPLICON_DB))) \
-        .where(genes.passes(min_cov, min_id))
-    resistance = passing.where(F.col("db") == RESISTANCE_DB).groupBy("isolate", "seq_id", "gene") \
+    return genes_with_replicons(genes.latest_reports(hits.where(F.col("db").isin(RESISTANCE_DB, REPLICON_DB)))
+                                .where(genes.passes(min_cov, min_id))).select(
+        "isolate", "seq_id", "gene", "n_copies", "replicons")
+
+
+def genes_with_replicons(passing: DataFrame, contig: tuple[str, ...] = ("isolate", "seq_id")) -> DataFrame:
+    """Resistance genes that share a ``contig`` with a replicon, with their copies and the replicons."""
+    resistance = passing.where(F.col("db") == RESISTANCE_DB).groupBy(*contig, "gene") \
         .agg(F.count("*").alias("n_copies"))
-    replicons = passing.where(F.col("db") == REPLICON_DB).groupBy("isolate", "seq_id") \
+    replicons = passing.where(F.col("db") == REPLICON_DB).groupBy(*contig) \
         .agg(F.array_sort(F.collect_set("gene")).alias("replicons"))
-    return resistance.join(replicons, ["isolate", "seq_id"]).select("isolate", "seq_id", "gene", "n_copies", "replicons")
+    return resistance.join(replicons, list(contig))
 
 
 def gene_evidence_agreement(hits: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ SCHEMAS: dict[str, str] = {
                          "specimen_type STRING, notes STRING"),
     "ref_seqs": "ref_set STRING, header STRING, seq STRING",
     "scheme_routes": "taxon STRING, scheme STRING, ord INT",
+    "distance_matrix_lines": "matrix_file STRING, line_no BIGINT, line STRING",
 }
 
 
