@@ -199,20 +199,23 @@ def bottom_sketches(records: DataFrame, k: int = DEFAULT_K, s: int = DEFAULT_S,
     return materialise(first.join(short, "isolate", "left_anti").unionByName(redo))
 
 
-def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
+def shared_pairs(sketch: DataFrame, salt: int = DEFAULT_SALT, among: DataFrame | None = None) -> DataFrame:
     """Distinct isolate pairs (a < b) sharing at least one sketch hash.
 
-    The self join on the hash is salted: the left side is replicated over
-    ``salt`` buckets of the right side, so a hash held by most isolates is
-    split into ``salt * salt`` join groups.
+    With ``among``, only pairs with one of its isolates. The self join on the hash is
+    salted: the left side is replicated over ``salt`` buckets of the right side, so a
+    hash held by most isolates is split into ``salt * salt`` join groups.
     """
     bucket = F.pmod(F.xxhash64("isolate"), F.lit(salt))
     right = sketch.select(F.col("h"), F.col("isolate").alias("b"), bucket.alias("_bb"))
-    left = sketch.select(F.col("h"), F.col("isolate").alias("a"), bucket.alias("_ba"),
-                         F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_bb"))
+    left = (sketch if among is None else sketch.join(among, "isolate", "left_semi")).select(
+        F.col("h"), F.col("isolate").alias("a"), bucket.alias("_ba"),
+        F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_bb"))
     right = right.withColumn("_ba", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    return (left.join(right, ["h", "_ba", "_bb"]).where(F.col("a") < F.col("b"))
-            .select("a", "b").distinct())
+    found = left.join(right, ["h", "_ba", "_bb"])
+    if among is None:
+        return found.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    return found.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def sketch_arrays(sketch: DataFrame) -> DataFrame:

@@ -149,23 +149,30 @@ def summary_cells(t: Tables, detail: str = "full", isolates: DataFrame | None =
     return shared_cells(t, isolates).unionByName(gene_cells(gene_evidence(t, isolates), detail, min_cov, min_id))
 
 
+def _free_key(cell, again):
+    """The key of a cell's value: a repeated header of a report counts on, ``x_2``, ``x_3``, past keys that exist."""
+    numbers = F.sequence(F.lit(2), F.size(cell["values"]) + F.size("keys") + 1)
+    free = F.filter(F.transform(numbers, lambda n: F.concat(cell["cell_key"], F.lit("_"), n.cast("string"))),
+                    lambda key: ~F.array_contains(F.col("keys"), key))
+    return F.when(again == 0, cell["cell_key"]).otherwise(F.get(free, again - 1))
+
+
 def fold_summary(t: Tables, cells: DataFrame, isolates: DataFrame | None = None) -> DataFrame:
     """One row per manifest isolate: final species call, key metrics and all cells.
 
     Columns: isolate, final_call, n_contigs, total_bp, n50, n_reads,
-    yield_bases, n_cells, cells MAP<STRING,STRING>.
+    yield_bases, n_cells, cells MAP<STRING,STRING>. Cells without a key, such as those
+    of a mapping cluster that names no reference, are left out.
     """
     ids = t.isolate_manifest.select("isolate").distinct()
     if isolates is not None:
         ids = ids.join(isolates, "isolate", "left_semi")
-    # A report can repeat a header: the second value of a cell gets the suffix _2, and so on.
-    values = cells.where(F.col("cell_value").isNotNull()).groupBy("isolate", "cell_key") \
-        .agg(F.array_sort(F.collect_list("cell_value")).alias("_values")) \
-        .select("isolate", "cell_key", F.posexplode("_values").alias("_again", "cell_value")) \
-        .withColumn("cell_key", F.when(F.col("_again") == 0, F.col("cell_key"))
-                    .otherwise(F.concat("cell_key", F.lit("_"), F.col("_again") + 1)))
-    folded = values.groupBy("isolate").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("cell_key", "cell_value")))).alias("cells"))
+    values = cells.where("cell_key IS NOT NULL AND cell_value IS NOT NULL").groupBy("isolate", "cell_key") \
+        .agg(F.array_sort(F.collect_list("cell_value")).alias("values"))
+    found = values.groupBy("isolate").agg(F.array_sort(F.collect_list(F.struct("cell_key", "values"))).alias("found")) \
+        .withColumn("keys", F.col("found.cell_key"))
+    folded = found.select("isolate", F.map_from_entries(F.flatten(F.transform("found", lambda cell: F.transform(
+        cell["values"], lambda value, again: F.struct(_free_key(cell, again), value))))).alias("cells"))
     row = ids.join(folded, "isolate", "left")
     m = F.col("cells")
 

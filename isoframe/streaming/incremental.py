@@ -6,6 +6,10 @@ digest per (isolate, input table) -- a count and a sum of row hashes, a plain
 partial aggregation -- and compares it with the digests stored by the previous
 refresh. Only isolates whose digest changed, appeared or vanished are
 recomputed, and their rows are upserted into the two tables.
+
+The tables that all isolates share have one digest each. New typing routes can concern every
+isolate; new reference sequences concern those without screening reports, whose genes come
+from their contigs.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from isoframe.streaming.upsert import read_if_exists, replace_keys
 
 ISOLATE_TABLES = ["isolate_manifest", "contig_seqs", "read_records", "gene_hits", "taxon_report",
                   "mlst_lines", "typer_reports", "cluster_reports"]
+SHARED_TABLES = ["scheme_routes", "ref_seqs"]
 _MOD = 2147483647
 
 
@@ -59,16 +64,42 @@ def changed_isolates(current: DataFrame, previous: DataFrame | None) -> DataFram
     return both.where(differs).select("isolate").distinct()
 
 
+def shared_digests(t: Tables) -> DataFrame:
+    """(source, n, digest) of each table that all isolates share."""
+    parts = [getattr(t, name) for name in SHARED_TABLES]
+    digests = [df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_hash(df)).cast("bigint").alias("digest"))
+               .select(F.lit(name).alias("source"), "n", "digest") for name, df in zip(SHARED_TABLES, parts)]
+    return digests[0].unionByName(digests[1])
+
+
+def concerned_by(t: Tables, sources: set[str]) -> DataFrame:
+    """The isolates whose rows depend on one of the changed shared tables."""
+    isolates = t.isolate_manifest.select("isolate").distinct()
+    if "scheme_routes" in sources:
+        return isolates
+    if "ref_seqs" in sources:
+        return isolates.join(t.gene_hits, "isolate", "left_anti")
+    return isolates.where("false")
+
+
 def refresh_summaries(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Bring ``out/detailed`` and ``out/simplified`` up to date; returns the changed isolates."""
     checkpoint_root(spark)
     t = Tables(spark, root)
-    current = input_digests(t).checkpoint(eager=True)
-    previous = read_if_exists(spark, f"{out}/digests")
-    changed = changed_isolates(current, previous).checkpoint(eager=True)
+    current, shared = input_digests(t).checkpoint(eager=True), shared_digests(t).checkpoint(eager=True)
+    previous, earlier = read_if_exists(spark, f"{out}/digests"), read_if_exists(spark, f"{out}/shared_digests")
+    changed = changed_isolates(current, previous)
+    if previous is not None:
+        sources = shared if earlier is None else shared.exceptAll(earlier)
+        changed = changed.union(concerned_by(t, {r.source for r in sources.collect()})).distinct()
+    changed = changed.checkpoint(eager=True)
+    if previous is not None and changed.isEmpty():
+        shared.write.mode("overwrite").parquet(f"{out}/shared_digests")
+        return changed
     manifest_ids = t.isolate_manifest.select("isolate").distinct()
     gone = changed.join(manifest_ids, "isolate", "left_anti")
     for name, fresh in both_summaries(t, changed).items():
         replace_keys(fresh, f"{out}/{name}", ["isolate"], delete=gone)
     current.write.mode("overwrite").parquet(f"{out}/digests")
+    shared.write.mode("overwrite").parquet(f"{out}/shared_digests")
     return changed

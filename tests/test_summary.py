@@ -1,12 +1,17 @@
 """Cohort tables: the incremental refresh equals the batch answer, the run writes both tables."""
 
+import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from isoframe.operators import manifest
 from isoframe.plans import summary
-from isoframe.sources.tables import Tables
+from isoframe.sources.tables import SCHEMAS, Tables, read_table
 from isoframe.streaming.incremental import refresh_summaries
+from isoframe.streaming.upsert import read_maintained
 
 
 def _rows(df):
@@ -39,3 +44,56 @@ def test_run_writes_both_tables(spark, sf001):
     simple = spark.read.parquet(paths["simplified"])
     keys = simple.select(F.explode(F.map_keys("cells")).alias("k")).where(F.col("k").startswith("abricate_"))
     assert keys.where(~F.col("k").rlike("^abricate_[^_]+_")).count() == 0
+
+
+@pytest.fixture
+def own_tables():
+    """A copy of the smallest tables that a test may change."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SCHEMAS:
+        shutil.copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"), root)
+    return root
+
+
+def _change(spark, root, name, change):
+    """Put the changed table in place of the one that ``root`` holds."""
+    table = change(read_table(spark, root, name)).toPandas()
+    table.to_parquet(os.path.join(root, f"{name}.parquet"), coerce_timestamps="us")
+    spark.catalog.refreshByPath(root)
+
+
+def test_refresh_follows_every_input(spark, own_tables):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    isolates = {r.isolate for r in refresh_summaries(spark, own_tables, out).collect()}
+    gone = min(isolates)
+    reported = {r.isolate for r in read_table(spark, own_tables, "gene_hits").select("isolate").distinct().collect()}
+
+    def refreshed(name, change):
+        _change(spark, own_tables, name, change)
+        return {r.isolate for r in refresh_summaries(spark, own_tables, out).collect()}
+
+    assert refreshed("isolate_manifest", lambda df: df.where(F.col("isolate") != gone)) == {gone}
+    now = {r.isolate for r in read_table(spark, own_tables, "isolate_manifest").select("isolate").collect()}
+    assert refreshed("scheme_routes", lambda df: df.withColumn("scheme", F.concat("scheme", F.lit("_new")))) == now
+    assert refreshed("ref_seqs", lambda df: df.where("ref_set != 'ncbi'")) == now - reported
+    assert _rows(read_maintained(spark, f"{out}/detailed")) == _rows(summary.cohort_summary(Tables(spark, own_tables), "full"))
+
+
+def test_odd_reports_do_not_stop_the_cohort(spark, own_tables):
+    isolate = read_table(spark, own_tables, "isolate_manifest").first().isolate
+    typer = spark.createDataFrame([(isolate, "legsta", "f\ta\ta\ta_2\ta\nx\t1\t2\t3\t4", None)], SCHEMAS["typer_reports"])
+    mapped = spark.createDataFrame([(isolate, "card", "name,c1.assembled,c2.assembled,c2.ref_seq,c2.pct_id\nx,yes,yes,g,99", None)],
+                                   SCHEMAS["cluster_reports"])
+    _change(spark, own_tables, "typer_reports", lambda df: typer)
+    _change(spark, own_tables, "cluster_reports", lambda df: mapped)
+    t = Tables(spark, own_tables)
+    cells = {r.isolate: r.cells for r in summary.cohort_summary(t, "simple").collect()}
+    assert len(cells) == t.isolate_manifest.select("isolate").distinct().count()
+    found = {k: v for k, v in cells[isolate].items() if k.startswith(("legsta", "ariba"))}
+    assert found == {"legsta_a": "1", "legsta_a_3": "2", "legsta_a_4": "4", "legsta_a_2": "3", "ariba_card_g": "ASSMBLD_yes_PCTID_99"}
+
+
+def test_repeated_isolates_stop_a_run(spark, own_tables):
+    with pytest.raises(manifest.DuplicateIsolatesError):
+        manifest.require_unique_isolates(
+            read_table(spark, own_tables, "isolate_manifest").unionAll(read_table(spark, own_tables, "isolate_manifest")), own_tables + "/repeated")
