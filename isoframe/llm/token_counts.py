@@ -17,25 +17,27 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isoframe.llm.tokens import LATIN, PartCache, byte_letters, tokenizer_path
+from isoframe.llm.tokens import LATIN, MOST_BYTES, PART_BYTES, PartCache, byte_letters, tokenizer_path
+from isoframe.llm.words import row_slices
 from isoframe.sources.tables import table_path
 
 #: A context window in tokens, beyond which a document needs cutting.
 TOKEN_LIMIT = 1024
 
-#: Pieces remembered before all are forgotten, which bounds a task's memory.
-MOST_PARTS = 1_500_000
+#: Pairs of neighbouring tokens remembered before all are forgotten, which bounds a task's memory.
+MOST_PAIRS = 300_000
 
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # Texts of these characters are split here as the tokenizer splits them, which is faster.
 _PLAIN = re.compile(rf"[ -~\n{LATIN}]*")
 _PRE_TOKENS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
-_BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 
 class PrefixCounter:
@@ -49,12 +51,13 @@ class PrefixCounter:
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(sorted(special, key=len, reverse=True)) + ")" if special else r"(?!)()")
         self.follows: dict[tuple[str, str], bool] = {}
-        self.totals: dict[str, int] = {}
-        self.parts = PartCache(lambda parts: map(self._count_part, parts))
+        self.pieces: dict[str, bytes] = {}
+        self.size = 0
+        self.parts = PartCache(lambda parts: map(self._part_steps, parts))
 
     def _stays(self, before: str, token: str) -> bool:
         """Whether merging leaves ``token`` as it is after the token ``before`` (or alone)."""
-        if len(self.follows) >= MOST_PARTS:
+        if len(self.follows) >= MOST_PAIRS:
             self.follows.clear()
         merged = [t.value for t in self.model.tokenize(before + token)]
         stays = self.follows[before, token] = merged == [t for t in (before, token) if t]
@@ -75,49 +78,49 @@ class PrefixCounter:
                         break
         return counts
 
-    def _total(self, piece: str) -> int:
-        if piece not in self.totals:
-            if len(self.totals) >= MOST_PARTS:
-                self.totals.clear()
-            self.totals[piece] = self.piece_counts(piece)[-1]
-        return self.totals[piece]
-
-    def _count_part(self, text: str) -> int:
-        if _PLAIN.fullmatch(text) and not self.special.search(text):
-            return sum(self._total(byte_letters(piece)) for piece in _PRE_TOKENS.findall(text))
-        return sum(1 if number % 2 else sum(self._total(piece) for piece, _ in self.split(plain))
-                   for number, plain in enumerate(self.special.split(text)))
-
-    def count(self, text: str) -> int:
-        """Tokens of the whole text."""
-        return sum(self.parts.of_text(text))
-
-    def prefix_counts(self, text: str) -> list[int]:
+    def _piece_steps(self, piece: str) -> bytes:
+        """By how much each character of a pre-token changes the count, as 32-bit integers."""
+        if piece not in self.pieces:
+            if self.size > MOST_BYTES // 2:
+                self.pieces, self.size = {}, 0
+            self.size += PART_BYTES + 8 * len(piece)
+            counts = self.piece_counts(byte_letters(piece))
+            if piece in _LONG_CONTRACTIONS:    # its first two characters alone are two pre-tokens
+                counts[2] = 2
+            ends = np.cumsum([0, *(len(char.encode()) for char in piece)])
+            self.pieces[piece] = np.diff(np.array(counts, "<i4")[ends]).tobytes()
+        return self.pieces[piece]
+
+    def _plain_steps(self, text: str) -> np.ndarray:
+        """The steps of a text without special tokens."""
+        if _PLAIN.fullmatch(text):
+            pieces = _PRE_TOKENS.findall(text)
+        else:
+            pieces = [text[first:last] for _, (first, last) in self.split(text)]
+        steps = np.frombuffer(b"".join(map(self._piece_steps, pieces)), "<i4").copy()
+        for blanks in _BLANKS.finditer(text):    # at the end of a text they are one pre-token
+            first, last = blanks.span()
+            change = np.frombuffer(self._piece_steps(blanks[0]), "<i4").sum() - steps[first:last].sum()
+            steps[last - 1] += change
+            if last < len(text):
+                steps[last] -= change
+        return steps
+
+    def _part_steps(self, text: str) -> bytes:
+        plain, *others = self.special.split(text)
+        steps = [self._plain_steps(plain)]
+        for token, after in zip(others[::2], others[1::2]):
+            # A special token is one token once it is whole, ordinary text until then.
+            before = self._plain_steps(plain).sum()
+            partial = [self._plain_steps(plain + token[:i]).sum() - before for i in range(1, len(token))]
+            steps += [np.diff([0, *partial, 1]), self._plain_steps(after)]
+            plain = after
+        return np.concatenate(steps).astype("<i4").tobytes()
+
+    def prefix_counts(self, text: str) -> np.ndarray:
         """Tokens of the first 0, 1, 2, ... characters, as if the text ended there."""
-        out, plain, base = [0], "", 0
-        for number, part in enumerate(self.special.split(text)):
-            if number % 2:                    # one token once it is whole, ordinary text until then
-                start = base - self.count(plain)
-                out += [start + self.count(plain + part[:i]) for i in range(1, len(part))]
-                base += 1
-                out.append(base)
-                continue
-            plain, begin = part, len(out) - 1
-            for piece, (first, last) in self.split(plain):
-                counts, size = self.piece_counts(piece), 0
-                for char in plain[first:last]:
-                    size += len(char.encode())
-                    out.append(base + counts[size])
-                if plain[first:last] in _LONG_CONTRACTIONS:
-                    out[-2] = base + 2
-                base += counts[-1]
-            for blanks in _BLANKS.finditer(plain):    # at the end of a text they are one pre-token
-                first, size = blanks.start(), 0
-                counts = self.piece_counts(self.split(blanks[0])[0][0])
-                for i, char in enumerate(blanks[0], begin + first + 1):
-                    size += len(char.encode())
-                    out[i] = out[begin + first] + counts[size]
-        return out
+        steps = np.frombuffer(b"".join([b"\0\0\0\0", *self.parts.of_text(text)]), "<i4")
+        return np.cumsum(steps, dtype=np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -126,27 +129,34 @@ def shared_counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
-def token_counts(docs: DataFrame, tokenizer_path: str, prefixes: bool = False) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer_path: str, prefixes: bool = False, budget: int | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``docs``.
 
-    With ``prefixes``, ``prefix_tokens`` also holds the count at every prefix, from
-    no character to all. A null text counts as empty; repeated rows stay repeated.
+    With a ``budget``, ``fitting_chars`` is the length of the longest prefix of at most
+    so many tokens. With ``prefixes``, ``prefix_tokens`` holds the count at every prefix,
+    from no character to all, so that later questions need no tokenizer. A null text
+    counts as empty; repeated rows stay repeated. A very long text takes 4 bytes a
+    character while it is counted.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes BIGINT, n_tokens BIGINT"
+    schema += ", fitting_chars BIGINT" if budget is not None else ""
+    schema += ", prefix_tokens ARRAY<INT>" if prefixes else ""
 
     def count(batches):
         counter = shared_counter(tokenizer_path)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array([len(t.encode()) for t in texts], pa.int64())]
-            if prefixes:
-                counts = [counter.prefix_counts(t) for t in texts]
-                columns += [pa.array([c[-1] for c in counts], pa.int64()), pa.array(counts, pa.list_(pa.int32()))]
-            else:
-                columns.append(pa.array(map(counter.count, texts), pa.int64()))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_tokens", "prefix_tokens"][:len(columns)])
-
-    schema = f"doc_id {id_type}, n_bytes BIGINT, n_tokens BIGINT" + (", prefix_tokens ARRAY<INT>" if prefixes else "")
+            for first, last in row_slices(batch.column(1)):
+                texts = [text or "" for text in batch.column(1).slice(first, last - first).to_pylist()]
+                counts = [counter.prefix_counts(text) for text in texts]
+                columns = [[len(text.encode()) for text in texts], [c[-1] for c in counts]]
+                if budget is not None:
+                    columns.append([np.flatnonzero(c <= budget)[-1] for c in counts])
+                arrays = [batch.column(0).slice(first, last - first), *(pa.array(c, pa.int64()) for c in columns)]
+                if prefixes:
+                    arrays.append(pa.array(counts, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    names = [field.split()[0] for field in schema.split(", ")]
     return docs.select("doc_id", "text").mapInArrow(count, schema)
 
 
@@ -157,7 +167,8 @@ def characters_within(budget: int, prefix_tokens: str = "prefix_tokens") -> Colu
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count of every document and whether it exceeds the context window."""
+    """Token count of every document, whether it exceeds the context window, and how much of it fits."""
     path = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     docs = spark.read.parquet(table_path(root, "documents"))
-    return token_counts(docs, path).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    counts = token_counts(docs, path, budget=TOKEN_LIMIT)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fitting_chars")

@@ -41,8 +41,7 @@ def test_prefix_counts_equal_encoding_every_prefix():
     counter = token_counts.PrefixCounter(tokenizer_file("byte_bpe_50k.json"))
     for text in made_up_texts():
         want = [len(whole.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
-        assert counter.prefix_counts(text) == want, text
-        assert counter.count(text) == want[-1]
+        assert counter.prefix_counts(text).tolist() == want, text
 
 
 def test_budget_is_answered_from_stored_counts(spark):
@@ -90,7 +89,15 @@ def test_sequences_come_from_buckets_of_equal_length(spark, odd):
 
 def test_reports_cover_every_document(spark, odd):
     n = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).collect()}
+    whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    size = lambda text: len(whole.encode(text, add_special_tokens=False).ids)
     counts = token_counts.document_token_counts(spark, odd).collect()
+    for r in counts:
+        text, limit = texts[r.doc_id], token_counts.TOKEN_LIMIT
+        assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), size(text), size(text) > limit)
+        assert size(text[:r.fitting_chars]) <= limit
+        assert r.fitting_chars == len(text) or size(text[:r.fitting_chars + 1]) > limit
     packed = packing.packed_sequences(spark, odd).collect()
     assert len(counts) == n == len({r.doc_id for r in packed}) and len({r.sequence_id for r in packed}) == len(packed)
 
