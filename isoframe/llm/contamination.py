@@ -132,13 +132,18 @@ class Benchmark:
         found = found[common_length(text, order[low[found]], self.words, self.start[found], self.need[found])
                       >= self.need[found]]
         high = _first_slot(text, order, self.words, self.start[found], self.need[found], past=True)
-        times = high - low[found]
+        # A match that also fits one word earlier is part of the longer match found there. Suffixes with
+        # the same window after the same word keep the same places, so these are looked up once.
+        before = np.where(self.start[found] > self.begins[self.item[found]], self.words[self.start[found] - 1], 0)
+        _, first, kind = np.unique(np.stack([low[found].astype(np.uint64), high.astype(np.uint64), before]),
+                                   axis=1, return_index=True, return_inverse=True)
+        places = []
+        for suffix in first:
+            at = order[low[found[suffix]]:high[suffix]]
+            places.append(at[text[at - 1] != before[suffix]] if before[suffix] else at)
+        times = np.array([len(at) for at in places], dtype=np.int64)[kind]
         suffix = np.repeat(found, times)
-        at = order[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low[found], times)]
-        # A match that also fits one word earlier is part of the longer match found there.
-        inner = (self.start[suffix] > self.begins[self.item[suffix]]) & (at > 0)
-        inner[inner] = text[at[inner] - 1] == self.words[self.start[suffix[inner]] - 1]
-        suffix, at = suffix[~inner], at[~inner]
+        at = np.concatenate([order[:0], *(places[k] for k in kind)])
         length = common_length(text, at, self.words, self.start[suffix])
         item = self.item[suffix]
         return at, length, item, self.start[suffix] - self.begins[item]
