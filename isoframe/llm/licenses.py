@@ -1,6 +1,7 @@
 """Find licence statements in documents with ordered signature rules.
 
-Texts are reduced to lower-case words with one space between them. A rule has a
+Rules know how licences are named, the sentences of their own texts and their web
+addresses. Texts are reduced to lower-case words with one space between them. A rule has a
 few keywords, a pattern over such words, a label and a priority. A rule's pattern only
 runs on documents that contain one of its keywords, and the keywords of a document come
 from one intersection with the list of all keywords. Of overlapping detections,
@@ -150,6 +151,71 @@ osl-3.0 | osl | osl 3 0
 cc-by | cc | cc by( [1-4]( [05])?)?
 """
 
+# Sentences of the licences' own texts and file headers, and the addresses of licences.
+# {grant} and {forms} open several licences, which what follows tells apart; {..} is up to 90 words.
+_NOTICES = """
+mit-0 | hereby | {grant}{..} furnished to do so the software is provided as is
+ncsa | hereby | {grant}( the software)? to deal with the software without restriction
+mit | hereby | {grant}
+bsl-1.0 | hereby | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this licen[sc]e
+bsd-4-clause | redistribution | {forms}{..} all advertising materials mentioning features or use of this software{..} (neither the names?|the names?) of
+bsd-3-clause | redistribution | {forms}{..} (neither the names? of|the names? of [^ ]+( [^ ]+){0,6} may not be used to endorse)
+bsd-2-clause | redistribution | {forms}{..} materials provided with the distribution this software is provided by
+bsd | redistribution | {forms}
+0bsd | hereby | {use} for any purpose with or without fee is hereby granted the software is provided
+isc | hereby | {use} for any purpose with or without fee is hereby granted
+postgresql | hereby | {use} and its documentation for any purpose without fee and without a written agreement is hereby granted
+hpnd | hereby | {use} and its documentation for any purpose( and)? without fee is hereby granted
+zlib | anyone | permission is granted to anyone to use this software for any purpose including commercial applications
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+openssl | openssl | software developed by the openssl project for use in the openssl toolkit
+agpl-3.0 | affero | (gnu )?affero general public licen[sc]e {fsf} version 3
+lgpl-2.0 | foundation | (gnu )?library general public licen[sc]e {fsf} version 2
+lgpl-2.1 | foundation | (gnu )?lesser general public licen[sc]e {fsf} version 2( 1)?
+lgpl-3.0 | foundation | (gnu )?lesser general public licen[sc]e {fsf} version 3
+gpl-2.0 | foundation | (gnu )?general public licen[sc]e {fsf} version 2
+gpl-3.0 | foundation | (gnu )?general public licen[sc]e {fsf} version 3
+cc-by-nc-nd | creativecommons | creativecommons org licenses by (nc nd|nd nc)
+cc-by-nc-sa | creativecommons | creativecommons org licenses by nc sa
+cc-by-nc | creativecommons | creativecommons org licenses by nc
+cc-by-nd | creativecommons | creativecommons org licenses by nd
+cc-by-sa | creativecommons | creativecommons org licenses by sa
+cc-by | creativecommons | creativecommons org licenses by
+cc0-1.0 | creativecommons | creativecommons org publicdomain zero
+public-domain | creativecommons | creativecommons org publicdomain mark
+apache-2.0 | apache | apache org licenses license 2 0
+agpl-3.0 | gnu | gnu org licenses agpl( 3 0)?
+lgpl-2.1 | gnu | gnu org licenses (old licenses )?lgpl 2 1
+lgpl-3.0 | gnu | gnu org licenses lgpl 3 0
+lgpl | gnu | gnu org licenses lgpl
+gpl-2.0 | gnu | gnu org licenses (old licenses )?gpl 2 0
+gpl-3.0 | gnu | gnu org licenses gpl 3 0
+gpl | gnu | gnu org licenses gpl
+gfdl | gnu | gnu org licenses fdl
+mpl-2.0 | mpl | mozilla org mpl 2 0
+mpl-1.1 | mpl | mozilla org mpl (mpl )?1 1
+epl-2.0 | epl | eclipse org legal epl (v )?2 0
+epl-1.0 | epl | eclipse org legal epl v ?10
+bsl-1.0 | boost | boost org license 1 0
+mit | opensource | opensource org licen[sc]es? mit
+isc | opensource | opensource org licen[sc]es? isc
+apache-2.0 | opensource | opensource org licen[sc]es? apache 2 0
+bsd-2-clause | opensource | opensource org licen[sc]es? bsd 2 clause
+bsd-3-clause | opensource | opensource org licen[sc]es? bsd 3 clause
+odbl-1.0 | opendatacommons | opendatacommons org licenses odbl
+odc-by | opendatacommons | opendatacommons org licenses by
+pddl | opendatacommons | opendatacommons org licenses pddl
+"""
+
+_SHARED = {
+    "{v}": "( version| ?v)? ?",
+    "{grant}": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+    "{forms}": "redistribution and use in source and binary forms with or without modification are permitted",
+    "{use}": "permission to use copy modify and( or)? distribute this software",
+    "{fsf}": "as published by the free software foundation( either| in)?",
+    "{..}": "( [^ ]+){0,90}?",
+}
+
 # An identifier may follow up to three others in one expression, such as "(MIT OR Apache-2.0)".
 # Written out, as a look-behind takes no repeated groups.
 _MORE_WORDS = "(([0-9a-z]{1,2}|clause|only|later|with [a-z]{1,12} exception) )?" * 6
@@ -161,18 +227,21 @@ _BASE_SCORE = 0.4
 
 
 def _listed(names: str) -> list[tuple[str, list[str], str]]:
+    for short, pattern in _SHARED.items():
+        names = names.replace(short, pattern)
     rows = [[part.strip() for part in line.split(" | ", 2)] for line in names.strip().splitlines()]
-    return [(label, keywords.split(), name.replace("{v}", "( version| ?v)? ?")) for label, keywords, name in rows]
+    return [(label, keywords.split(), name) for label, keywords, name in rows]
 
 
 def signature_rules() -> list[dict]:
-    """All rules in order: identifiers in file headers, licences that something is under, and plain names.
+    """All rules in order: identifiers in file headers, licence texts, licences that something is under, and plain names.
 
-    The first two say more than a name alone, so they have a higher priority and score.
+    All but the last say more than a name alone, so they have a higher priority and score.
     """
     names, identifiers = _listed(_NAMES), _listed(_IDENTIFIERS)
     header = f"(?<= spdx licen[sc]e identifier {_EXPRESSION})"
     rules = [(3, 1.0, label, ["spdx"], f"(?<= )(?=({name}) ){header}({name})(?= )") for label, _, name in names + identifiers]
+    rules += [(2, 0.9, label, words, f"(?<= )({text})(?= )") for label, words, text in _listed(_NOTICES)]
     rules += [(2, 0.9, label, words, f"(?<= ){_UNDER}({name})(?= )") for label, words, name in names + identifiers]
     rules += [(1, 0.6, label, words, f"(?<= )({name})(?= )") for label, words, name in names]
     return [{"order": number, "label": label, "keywords": words, "priority": priority, "score": score, "pattern": pattern}

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from isoframe.llm import licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -119,6 +122,67 @@ def test_every_name_is_tried_and_has_its_keyword():
         assert all(set(rule["keywords"]) & set(t.split()) for t in found), rule
 
 
+# Standard notices with made-up owners, and the labels they should get.
+GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so"""
+FORMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution. """
+ENDORSE = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse products. "
+USE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+FSF = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+NOTICES = {
+    GRANT + ", subject to the following conditions: The above notice shall be included.": "mit",
+    GRANT + ". THE SOFTWARE IS PROVIDED \"AS IS\".": "mit-0",
+    FORMS + "THIS SOFTWARE IS PROVIDED BY THE OWNER": "bsd-2-clause",
+    FORMS + "3. " + ENDORSE + "THIS SOFTWARE IS PROVIDED BY THE OWNER": "bsd-3-clause",
+    FORMS + "3. All advertising materials mentioning features or use of this software must display the following "
+            "acknowledgement: made by the owner. 4. " + ENDORSE: "bsd-4-clause",
+    USE + ", provided that the above copyright notice appears in all copies.": "isc",
+    USE + ". THE SOFTWARE IS PROVIDED \"AS IS\".": "0bsd",
+    "Licensed under the Apache License, Version 2.0; see http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+    "under the terms of the GNU General Public License " + FSF.format(3): "gpl,gpl-3.0",
+    "under the terms of the GNU General Public License " + FSF.format(2): "gpl,gpl-2.0",
+    "under the terms of the GNU Lesser General Public License " + FSF.format("2.1"): "gpl,lgpl-2.1",
+    "under the terms of the GNU Affero General Public License " + FSF.format(3): "agpl-3.0,gpl",
+    "subject to the terms of the Mozilla Public License, v. 2.0. See http://mozilla.org/MPL/2.0/.": "mpl-2.0",
+    "https://creativecommons.org/licenses/by/4.0/": "cc-by", "http://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    "https://creativecommons.org/licenses/by-nc-nd/3.0/": "cc-by-nc-nd", "creativecommons.org/publicdomain/zero/1.0": "cc0-1.0",
+    "https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0", "https://opensource.org/licenses/MIT": "mit",
+}
+
+
+def test_standard_notices_and_addresses(spark):
+    frame = spark.createDataFrame(list(enumerate(NOTICES)), "doc_id INT, text STRING")
+    rows = licenses.license_statements(frame).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(NOTICES.values()) and min(r.score for r in rows) >= 0.9
+
+
+def test_suppression_equals_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    cases = []
+    for case in range(300):
+        hits = [(start, start + rng.randrange(1, 8), rng.randrange(1, 4), order)
+                for order, start in enumerate(rng.randrange(8) for _ in range(rng.randrange(7)))]
+        cases.append((case, [(s, -e, -p, o, e, p, f"label {o}", 0.5) for s, e, p, o in hits]))
+    kind = "start:int,longest:int,highest:int,order:int,end:int,priority:int,label:string,score:double"
+    frame = spark.createDataFrame(cases, f"case INT, hits array<struct<{kind}>>")
+    got = {r.case: {k.label for k in r.kept} for r in frame.select(
+        "case", licenses._surviving(F.array_sort("hits")).alias("kept")).collect()}
+
+    def hides(a, b):
+        """Whether detection ``a`` covers ``b``; of two equal places the higher priority, then the earlier rule stays."""
+        if (a[0], a[4]) == (b[0], b[4]):
+            return (-a[5], a[3]) < (-b[5], b[3])
+        return a[5] >= b[5] and a[0] <= b[0] and a[4] >= b[4]
+
+    assert got == {case: {b[6] for b in hits if not any(hides(a, b) for a in hits if a is not b)} for case, hits in cases}
+
+
 def test_empty_table_and_rule_count(spark):
     assert licenses.license_statements(spark.createDataFrame([], "doc_id LONG, text STRING")).count() == 0
     assert len(licenses.signature_rules()) > 200
