@@ -15,7 +15,10 @@ as they stand at the end of a text.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isoframe.llm.tokens import LATIN, MOST_BYTES, PART_BYTES, PartCache, byte_letters, tokenizer_path
+from isoframe.llm.tokens import LATIN, MOST_BYTES, PartCache, byte_letters, tokenizer_path
 from isoframe.llm.words import row_slices
 from isoframe.sources.tables import table_path
 
 #: A context window in tokens, beyond which a document needs cutting.
 TOKEN_LIMIT = 1024
 
+#: What a remembered pre-token takes besides its letters and their steps.
+PIECE_BYTES = 130
 #: Pairs of neighbouring tokens remembered before all are forgotten, which bounds a task's memory.
 MOST_PAIRS = 300_000
 
@@ -40,6 +45,25 @@ _PRE_TOKENS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 
+class Remembered(dict):
+    """Steps of pre-tokens, worked out when first asked for.
+
+    Those asked for since the last change of generation are kept for one more.
+    """
+
+    def __init__(self, steps):
+        super().__init__()
+        self.steps, self.old, self.size = steps, {}, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.size > MOST_BYTES:
+            self.old, self.size = dict(self), 0
+            self.clear()
+        self.size += PIECE_BYTES + 5 * len(piece)
+        self[piece] = steps = self.old.get(piece) or self.steps(piece)
+        return steps
+
+
 class PrefixCounter:
     """Token counts by one tokenizer file (byte-level BPE, no normaliser)."""
 
@@ -51,8 +75,7 @@ class PrefixCounter:
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(sorted(special, key=len, reverse=True)) + ")" if special else r"(?!)()")
         self.follows: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.size = 0
+        self.pieces = Remembered(self._piece_steps)
         self.parts = PartCache(lambda parts: map(self._part_steps, parts))
 
     def _stays(self, before: str, token: str) -> bool:
@@ -80,16 +103,12 @@ class PrefixCounter:
 
     def _piece_steps(self, piece: str) -> bytes:
         """By how much each character of a pre-token changes the count, as 32-bit integers."""
-        if piece not in self.pieces:
-            if self.size > MOST_BYTES // 2:
-                self.pieces, self.size = {}, 0
-            self.size += PART_BYTES + 8 * len(piece)
-            counts = self.piece_counts(byte_letters(piece))
-            if piece in _LONG_CONTRACTIONS:    # its first two characters alone are two pre-tokens
-                counts[2] = 2
-            ends = np.cumsum([0, *(len(char.encode()) for char in piece)])
-            self.pieces[piece] = np.diff(np.array(counts, "<i4")[ends]).tobytes()
-        return self.pieces[piece]
+        counts = self.piece_counts(byte_letters(piece))
+        if piece in _LONG_CONTRACTIONS:    # its first two characters alone are two pre-tokens
+            counts[2] = 2
+        if not piece.isascii():
+            counts = [counts[end] for end in accumulate((len(char.encode()) for char in piece), initial=0)]
+        return array("i", map(sub, counts[1:], counts)).tobytes()
 
     def _plain_steps(self, text: str) -> np.ndarray:
         """The steps of a text without special tokens."""
@@ -97,10 +116,10 @@ class PrefixCounter:
             pieces = _PRE_TOKENS.findall(text)
         else:
             pieces = [text[first:last] for _, (first, last) in self.split(text)]
-        steps = np.frombuffer(b"".join(map(self._piece_steps, pieces)), "<i4").copy()
+        steps = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), "<i4").copy()
         for blanks in _BLANKS.finditer(text):    # at the end of a text they are one pre-token
             first, last = blanks.span()
-            change = np.frombuffer(self._piece_steps(blanks[0]), "<i4").sum() - steps[first:last].sum()
+            change = np.frombuffer(self.pieces[blanks[0]], "<i4").sum() - steps[first:last].sum()
             steps[last - 1] += change
             if last < len(text):
                 steps[last] -= change
@@ -119,8 +138,11 @@ class PrefixCounter:
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """Tokens of the first 0, 1, 2, ... characters, as if the text ended there."""
-        steps = np.frombuffer(b"".join([b"\0\0\0\0", *self.parts.of_text(text)]), "<i4")
-        return np.cumsum(steps, dtype=np.int32)
+        if _PLAIN.fullmatch(text) and not self.special.search(text):
+            steps = self._plain_steps(text)
+        else:
+            steps = np.frombuffer(b"".join(self.parts.of_text(text)), "<i4")
+        return np.concatenate([[0], np.cumsum(steps)]).astype(np.int32)
 
 
 @lru_cache(maxsize=1)
