@@ -1,12 +1,14 @@
 """Landing raw files: FASTQ reads, FASTA assemblies and tool text reports.
 
-FASTQ and FASTA are read by a Python data source with one input partition
-per file: gzip and bzip2 streams cannot be split, and a FASTQ quality line
-may itself begin with ``@``, so records are taken strictly four lines at a
-time from the start of a file. Records leave the reader as Arrow batches.
-Files are opened through ``pyarrow.fs``, so local and cluster file systems
-work alike. Text reports are small and are landed whole (``wholetext``),
-then split into numbered lines with Spark.
+The table of files is dealt out over the tasks, and each task reads its files one
+after the other, so no list of names passes through one process and no text is moved
+to find its isolate. A file is read from start to end: gzip and bzip2 streams cannot
+be split, and a FASTQ quality line may itself begin with ``@``, so records are taken
+strictly four lines at a time. Files are opened through ``pyarrow.fs``, so local and
+cluster file systems work alike.
+
+A file listed for several isolates is landed once for each. A table without files
+gives no rows, and so does an empty file.
 """
 
 from __future__ import annotations
@@ -14,20 +16,21 @@ from __future__ import annotations
 import bz2
 import gzip
 import io
-import json
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-FASTQ_SCHEMA = "path STRING, record_no BIGINT, read_name STRING, seq STRING, qual STRING"
-FASTA_SCHEMA = "path STRING, record_no INT, header STRING, seq STRING"
+#: Records that leave a task together.
 BATCH = 8192
+#: Most tasks for one landing; beyond it a task reads several files.
+MOST_TASKS = 20_000
 
 
-def open_text(path: str) -> io.TextIOBase:
+def open_text(path: str, encoding: str = "ascii", newline: str = "") -> io.TextIOBase:
     """Open a possibly compressed file (gzip or bzip2 by magic bytes) as text."""
     if "://" in path:
         filesystem, inner = pafs.FileSystem.from_uri(path)
@@ -44,7 +47,7 @@ def open_text(path: str) -> io.TextIOBase:
         stream = bz2.BZ2File(buffered)
     else:
         stream = buffered
-    return io.TextIOWrapper(stream, encoding="ascii", errors="replace", newline="")
+    return io.TextIOWrapper(stream, encoding=encoding, errors="replace", newline=newline)
 
 
 def _strip_eol(line: str) -> str:
@@ -90,114 +93,52 @@ def fasta_records(path: str):
             yield n, header, _sequence(lines)
 
 
-class _FileReader(DataSourceReader):
-    def __init__(self, options, kind: str):
-        self.paths = json.loads(options.get("paths", "[]"))
-        self.kind = kind
+def report_lines(path: str):
+    """(line_no, line) of one text file; a final line break does not make an empty last line."""
+    with open_text(path, "utf-8", "\n") as f:
+        for number, line in enumerate(f, 1):
+            yield number, line[:-1].removesuffix("\r") if line.endswith("\n") else line
 
-    def partitions(self):
-        return [InputPartition(p) for p in self.paths]
 
-    def read(self, partition):
-        path = partition.value
-        records = fastq_records(path) if self.kind == "fastq" else fasta_records(path)
-        names = ["record_no", "read_name", "seq", "qual"] if self.kind == "fastq" else ["record_no", "header", "seq"]
-        cols = {c: [] for c in names}
-        for rec in records:
-            for c, v in zip(names, rec):
-                cols[c].append(v)
-            if len(cols["record_no"]) >= BATCH:
-                yield self._batch(path, cols)
-                cols = {c: [] for c in names}
-        if cols["record_no"]:
-            yield self._batch(path, cols)
+def _land(files: DataFrame, records, fields: str) -> DataFrame:
+    """The columns of ``files`` beside each record that ``records(path)`` gives, one file after the other."""
+    tasks = min(max(files.count(), 1), MOST_TASKS)
+    added = StructType.fromDDL(fields)
+    kinds = to_arrow_schema(added)
 
-    def _batch(self, path, cols):
-        n = len(cols["record_no"])
-        no_type = pa.int64() if self.kind == "fastq" else pa.int32()
-        arrays = [pa.array([path] * n, pa.string()), pa.array(cols["record_no"], no_type)]
-        arrays += [pa.array(cols[c], pa.string()) for c in list(cols)[1:]]
-        return pa.RecordBatch.from_arrays(arrays, names=["path"] + list(cols))
+    def read(batches):
+        for batch in batches:
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                found = records(path)
+                while rows := list(islice(found, BATCH)):
+                    beside = batch.take(pa.array([i] * len(rows)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*beside.columns, *map(pa.array, zip(*rows), kinds.types)], names=[*batch.schema.names, *kinds.names])
 
-
-class FastqSource(DataSource):
-    """``spark.read.format('fastq').option('paths', json_list).load()``."""
-
-    @classmethod
-    def name(cls):
-        return "fastq"
-
-    def schema(self):
-        return FASTQ_SCHEMA
-
-    def reader(self, schema):
-        return _FileReader(self.options, "fastq")
-
-
-class FastaSource(DataSource):
-    """``spark.read.format('fasta').option('paths', json_list).load()``."""
-
-    @classmethod
-    def name(cls):
-        return "fasta"
-
-    def schema(self):
-        return FASTA_SCHEMA
-
-    def reader(self, schema):
-        return _FileReader(self.options, "fasta")
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(FastqSource)
-    spark.dataSource.register(FastaSource)
-
-
-def _paths(files: DataFrame) -> list[str]:
-    """The file names to plan, one partition each (a listing, like any file source)."""
-    return [r.path for r in files.select("path").distinct().orderBy("path").collect()]
+    return files.repartition(tasks).mapInArrow(read, StructType(files.schema.fields + added.fields))
 
 
 def land_reads(spark: SparkSession, files: DataFrame) -> DataFrame:
     """One row per FASTQ record of ``files(path, isolate, mate)``."""
-    register(spark)
-    recs = spark.read.format("fastq").option("paths", json.dumps(_paths(files))).load()
-    return recs.join(files.select("path", "isolate", "mate"), "path") \
-        .select("isolate", F.col("path").alias("file_path"), "mate", "record_no", "read_name", "seq", "qual")
+    landed = _land(files.select("path", "isolate", "mate"), fastq_records,
+                   "record_no BIGINT, read_name STRING, seq STRING, qual STRING")
+    return landed.withColumnRenamed("path", "file_path") \
+        .select("isolate", "file_path", "mate", "record_no", "read_name", "seq", "qual")
 
 
 def land_assemblies(spark: SparkSession, files: DataFrame) -> DataFrame:
     """One row per FASTA record of ``files(path, isolate)``."""
-    register(spark)
-    recs = spark.read.format("fasta").option("paths", json.dumps(_paths(files))).load()
-    return recs.join(files.select("path", "isolate"), "path") \
-        .select("isolate", F.col("path").alias("file_path"), "record_no", "header", "seq")
-
-
-def _plain_path(c):
-    """A path without its scheme prefix, so listed and read names compare equal."""
-    return F.regexp_replace(c, "^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
-
-
-def _decoded(c):
-    """A path as listed; Spark's metadata column writes spaces and other signs as %20 and the like."""
-    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    landed = _land(files.select("path", "isolate"), fasta_records, "record_no INT, header STRING, seq STRING")
+    return landed.withColumnRenamed("path", "file_path").select("isolate", "file_path", "record_no", "header", "seq")
 
 
 def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``files(path, isolate, tool)`` -> one row per report line, numbered from 1.
 
     Further columns of ``files``, such as the run time, stand beside each of its lines.
-    A final line break does not make an empty last line; a carriage return
-    before a line feed is removed.
+    A carriage return before a line feed is removed.
     """
-    # ``text()`` sets its own ``wholetext`` keyword, so it is given there.
-    text = spark.read.text(_paths(files), wholetext=True) \
-        .select(_plain_path(_decoded(F.col("_metadata.file_path"))).alias("_file"), "value")
-    lines = text.select(
-        "_file", F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)).alias("_i", "line"))
     beside = [c for c in files.columns if c not in ("path", "isolate", "tool")]
-    named = files.select(F.col("path").alias("report_file"), _plain_path(F.col("path")).alias("_file"),
-                         "isolate", "tool", *beside)
-    joined = lines.join(named, "_file")
-    return joined.select("isolate", "tool", "report_file", (F.col("_i") + 1).cast("int").alias("line_no"), "line", *beside)
+    landed = _land(files, report_lines, "line_no INT, line STRING")
+    return landed.withColumnRenamed("path", "report_file") \
+        .select("isolate", "tool", "report_file", "line_no", "line", *beside)

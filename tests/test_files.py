@@ -60,3 +60,19 @@ def test_text_reports_are_numbered_lines(spark):
     assert got == [("mlst", 1, "x.fa\tecoli\t11\tadk(1)"),
                    ("ngmaster", 1, "FILE\tST"), ("ngmaster", 2, "x.fa\t-"),
                    ("ngmaster", 3, ""), ("ngmaster", 4, "last")]
+
+
+def test_files_are_read_where_they_are_listed(spark):
+    d = _scratch()
+    rows = []
+    for i in range(12):
+        path = os.path.join(d, f"report {i}%20+.txt")
+        with open(path, "w") as f:
+            f.write("é\n\n" * i)
+        rows += [(path, f"isolate {i}", "typer", i), (path, "shared", "typer", i)]
+    files = spark.createDataFrame(rows, "path STRING, isolate STRING, tool STRING, run INT")
+    landed = L.land_text_reports(spark, files)
+    assert "Join" not in landed._jdf.queryExecution().toString()
+    got = sorted(tuple(r) for r in landed.select("report_file", "isolate", "run", "line_no", "line").collect())
+    assert got == sorted((p, isolate, i, n + 1, "" if n % 2 else "é") for p, isolate, _, i in rows for n in range(2 * i))
+    assert L.land_reads(spark, files.limit(0).selectExpr("*", "1 AS mate")).count() == 0
