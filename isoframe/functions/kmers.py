@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = 16384            # k-mer starts per piece of a long sequence
+SLICE = 512              # k-mer starts per row that is encoded; an Arrow batch holds thousands of rows
 MAX_EXACT_K = 31
-_CHUNK_BASES = 1 << 21   # bases encoded at once inside a task (bounds memory)
+_CHUNK_BASES = 1 << 18   # bases encoded at once inside a task (bounds memory)
 
 # Base codes for the encoding; every other byte marks an invalid position.
 _LUT = np.full(256, 4, dtype=np.int64)
@@ -103,15 +104,21 @@ def sequence_pieces(df: DataFrame, seq: str, k: int, keep: list[str], piece: int
     Columns: ``keep``, ``_off`` (0-based start of the piece), ``_seq``. The
     pieces are hash-repartitioned on (keys, offset), so one multi-megabase
     sequence is spread over many tasks and placement is the same on retries.
+    There they are cut again into slices of ``SLICE`` starts: a batch of rows then
+    stays small, however much text a task reads.
     """
-    n_starts = F.length(F.col(seq)) - k + 1
+    whole = df.select(*keep, F.lit(0).cast("bigint").alias("_off"), F.col(seq).alias("_seq"))
+    return _cut(_cut(whole, k, keep, piece).repartition(*keep, "_off"), k, keep, min(SLICE, piece))
+
+
+def _cut(df: DataFrame, k: int, keep: list[str], piece: int) -> DataFrame:
+    """Every ``_seq`` in overlapping parts of ``piece`` k-mer starts, ``_off`` moved along."""
+    n_starts = F.length("_seq") - k + 1
     parts = F.when(n_starts > 0, F.sequence(F.lit(0), F.ceil(n_starts / piece).cast("int") - 1)) \
         .otherwise(F.array().cast("array<int>"))
-    exploded = df.select(*keep, F.col(seq).alias("_s"), F.explode(parts).alias("_part"))
-    pieces = exploded.select(
-        *keep, (F.col("_part").cast("bigint") * piece).alias("_off"),
-        F.expr(f"substring(_s, _part * {piece} + 1, {piece + k - 1})").alias("_seq"))
-    return pieces.repartition(*keep, "_off")
+    return df.select(*keep, "_off", "_seq", F.explode(parts).alias("_part")).select(
+        *keep, (F.col("_off") + F.col("_part").cast("bigint") * piece).alias("_off"),
+        F.expr(f"substring(_seq, _part * {piece} + 1, {piece + k - 1})").alias("_seq"))
 
 
 def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],

@@ -70,3 +70,15 @@ def kmers_code(w):
     for ch in w:
         c = c * 4 + "ACGT".index(ch)
     return c
+
+
+def test_rows_to_encode_stay_short(spark):
+    """Thousands of rows are encoded together, so a long sequence must not give long rows."""
+    rnd = random.Random(3)
+    seq = "".join(rnd.choice("ACGT") for _ in range(2 * kmers.PIECE + 100))
+    k = 21
+    df = spark.createDataFrame([(1, seq)], "id INT, seq STRING")
+    pieces = kmers.sequence_pieces(df, "seq", k, ["id"]).collect()
+    assert max(len(p["_seq"]) for p in pieces) < 1000
+    assert sorted(p["_off"] + i for p in pieces for i in range(len(p["_seq"]) - k + 1)) == list(range(len(seq) - k + 1))
+    assert all(seq.startswith(p["_seq"], p["_off"]) for p in pieces)
