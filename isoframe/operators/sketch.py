@@ -3,8 +3,8 @@
 Scale notes
 -----------
 * Contig k-mers are produced by the staged cut in ``functions.kmers`` and are
-  reduced by a left-semi join against the reference k-mers. Whether those are
-  broadcast is left to adaptive execution, which knows their measured size.
+  reduced by a join against the reference k-mers, which are counted first and
+  broadcast if they are few. The contig k-mers never are.
 * Reads are never shuffled as text: exact copies share the same record key
   and fingerprint, so they collapse inside the per-read vote aggregation.
 * A bottom-s sketch needs the s smallest hashes of each isolate's distinct
@@ -29,7 +29,7 @@ from isoframe.functions.graph import connected_components
 from isoframe.functions.kmers import canonical_kmers, kmer_hashes_below, sequence_pieces
 from isoframe.operators.catalogue import TAXA_SET, gene_catalogue
 from isoframe.operators.qc import READ_KEY, clean_sequence, contig_records, read_fingerprint
-from isoframe.session import materialise, scratch_path
+from isoframe.session import lookup, materialise, scratch_path
 from isoframe.sources.tables import read_table
 
 DEFAULT_K = 21
@@ -86,16 +86,18 @@ def kmer_gene_screen(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K,
     gk = materialise(gene_kmers(genes, k))
     info = genes.select("gid", "db", "gene", "length").join(
         gk.groupBy("gid").agg(F.countDistinct("code").alias("_gene_n")), "gid")
-    present = (contig_kmers(records, k).join(gk.select("code").distinct(), "code", "left_semi")
-               .select("isolate", "code").distinct())
-    hits = present.join(gk, "code")
+    known = lookup(materialise(gk.select("code").distinct()))
+    # Dealt out by isolate once, which serves every step that follows.
+    present = contig_kmers(records, k).join(known, "code").select("isolate", "code") \
+        .repartition("isolate").distinct()
+    hits = present.join(lookup(gk), "code")
     w = Window.partitionBy("isolate", "gid").orderBy("pos")
     covered = hits.withColumn("_next", F.lead("pos").over(w)) \
         .withColumn("_cov", F.when(F.col("_next").isNull(), F.lit(k).cast("bigint"))
                     .otherwise(F.least(F.lit(k).cast("bigint"), F.col("_next") - F.col("pos"))))
     per = covered.groupBy("isolate", "gid").agg(
         F.countDistinct("code").alias("_present"), F.sum("_cov").alias("_covered"))
-    scored = per.join(info, "gid").select(
+    scored = per.join(lookup(materialise(info)), "gid").select(
         "isolate", "db", "gene",
         (F.col("_present") / F.col("_gene_n")).alias("containment"),
         (F.col("_covered") * 100.0 / F.col("length")).alias("coverage"))
@@ -119,7 +121,7 @@ def kmer_species_vote(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K) ->
     """Each contig goes to the taxid owning most of its k-mers; shares per isolate."""
     key = ["isolate", "file_path", "record_no"]
     owned = materialise(taxon_owned_kmers(ref, k))
-    kms = contig_kmers(records, k, key).join(owned, "code")
+    kms = contig_kmers(records, k, key).join(lookup(owned), "code")
     votes = kms.groupBy(*key, "taxid").agg(F.countDistinct("code").alias("votes"))
     assigned = _assign(votes, key)
     contigs = records.select(*key)
@@ -136,7 +138,7 @@ def read_species_vote(reads: DataFrame, ref: DataFrame, k: int = DEFAULT_K) -> D
     fp = read_fingerprint(reads)
     owned = materialise(taxon_owned_kmers(ref, k))
     seqs = fp.select(*key, clean_sequence(F.col("seq")).alias("seq"))
-    kms = canonical_kmers(seqs, "seq", k, key, short=True).join(owned, "code")
+    kms = canonical_kmers(seqs, "seq", k, key, short=True).join(lookup(owned), "code")
     votes = kms.groupBy(*key, "taxid").agg(F.countDistinct("code").alias("votes"))
     assigned = _assign(votes, key).groupBy("isolate", "taxid").agg(F.count(F.lit(1)).alias("n_reads"))
     totals = fp.select(*key).distinct().groupBy("isolate").agg(F.count(F.lit(1)).alias("_total"))

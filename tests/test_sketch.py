@@ -179,3 +179,12 @@ def test_matrix_lines_hold_every_pair_and_read_back(spark, tmp_path):
     S.write_matrix(lines, str(tmp_path / "matrix"))
     read = S.matrix_tip_names(spark.read.text(str(tmp_path / "matrix")), suffix=".fa")
     assert sorted(r.isolate for r in read.collect()) == ["a", "b", "c", "d"]
+
+
+def test_gene_screen_never_broadcasts_contig_kmers(spark):
+    rnd = random.Random(5)
+    ref = spark.createDataFrame([("ncbi", "ncbi~~~g1~~~A1", "".join(rnd.choice("ACGT") for _ in range(300)))],
+                                "ref_set STRING, header STRING, seq STRING")
+    plan = S.kmer_gene_screen(records(spark), ref, K)._jdf.queryExecution().sparkPlan().toString()
+    # Joins copy their right side, the reference, or none.
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
