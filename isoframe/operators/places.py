@@ -21,7 +21,7 @@ from isoframe.operators.evidence import genes_with_replicons
 from isoframe.operators.genes import DEFAULT_MIN_COV, DEFAULT_MIN_ID
 from isoframe.operators.qc import clean_sequence, contig_records
 from isoframe.operators.sketch import DEFAULT_K
-from isoframe.session import scratch_path, stored
+from isoframe.session import lookup, scratch_path, stored
 from isoframe.sources.tables import read_table
 
 CONTIG = ["isolate", "file_path", "record_no"]
@@ -50,7 +50,7 @@ def gene_places(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K, min_cov:
     """
     genes = stored(stranded_genes(ref), "genes")
     gene_runs = stored(canonical_kmers(genes, "gene_seq", k, ["gid", "strand"], pos_col="gene_pos", canonical=False), "gene-runs")
-    runs = canonical_kmers(records, "seq", k, CONTIG, canonical=False).join(gene_runs, "code")
+    runs = canonical_kmers(records, "seq", k, CONTIG, canonical=False).join(lookup(gene_runs), "code")
     places = runs.groupBy(*CONTIG, "gid", "strand", (F.col("pos") - F.col("gene_pos")).alias("_offset")) \
         .agg((F.min("pos") + 1).alias("start_pos"), (F.max("pos") + k).alias("end_pos"))
     size = F.col("end_pos") - F.col("start_pos") + 1
