@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 
 #: Records that leave a task together.
 BATCH = 8192
-#: Most tasks for one landing; beyond it a task reads several files.
-MOST_TASKS = 20_000
+#: Most tasks per core for one landing; beyond it a task reads several files.
+TASKS_PER_CORE = 32
 
 
 def open_text(path: str, encoding: str = "ascii", newline: str = "") -> io.TextIOBase:
@@ -102,7 +102,7 @@ def report_lines(path: str):
 
 def _land(files: DataFrame, records, fields: str) -> DataFrame:
     """The columns of ``files`` beside each record that ``records(path)`` gives, one file after the other."""
-    tasks = min(max(files.count(), 1), MOST_TASKS)
+    tasks = min(max(files.count(), 1), TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
     added = StructType.fromDDL(fields)
     kinds = to_arrow_schema(added)
 
