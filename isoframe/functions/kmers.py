@@ -129,12 +129,12 @@ def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],
                     short: bool = False, pos_col: str = "pos", canonical: bool = True) -> DataFrame:
     """One row per A/C/G/T k-mer of ``seq``: ``keep``, 0-based ``pos`` and ``code``.
 
-    ``seq`` must already be upper case. ``short=True`` skips the cut for
-    sequences that are short by nature (reads). ``canonical=False`` tells a k-mer from
-    its reverse complement.
+    ``seq`` must already be upper case. ``short=True`` leaves sequences where they are that
+    are short by nature (reads); long ones among them are still encoded in slices.
+    ``canonical=False`` tells a k-mer from its reverse complement.
     """
     if short:
-        base = df.select(*keep, F.lit(0).cast("bigint").alias("_off"), F.col(seq).alias("_seq"))
+        base = whole_pieces(df, seq, k, keep, SLICE)
     else:
         base = sequence_pieces(df, seq, k, keep)
     exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k, canonical)).alias("_i", "code"))

@@ -82,3 +82,14 @@ def test_rows_to_encode_stay_short(spark):
     assert max(len(p["_seq"]) for p in pieces) < 1000
     assert sorted(p["_off"] + i for p in pieces for i in range(len(p["_seq"]) - k + 1)) == list(range(len(seq) - k + 1))
     assert all(seq.startswith(p["_seq"], p["_off"]) for p in pieces)
+
+
+def test_long_reads_are_encoded_in_slices(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    rnd = random.Random(11)
+    df = spark.createDataFrame([(1, "".join(rnd.choice("ACGT") for _ in range(5000)))], "id INT, seq STRING")
+    positions = sorted(r.pos for r in kmers.canonical_kmers(df, "seq", 21, ["id"], short=True).collect())
+    assert positions == list(range(4980))
+    monkeypatch.setattr(kmers, "kmer_codes", lambda seq, k, canonical: F.array(F.length(seq).cast("bigint")))
+    lengths = [r.code for r in kmers.canonical_kmers(df, "seq", 21, ["id"], short=True).collect()]
+    assert max(lengths) == kmers.SLICE + 20
