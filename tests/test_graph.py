@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from isoframe.functions import graph
 from isoframe.functions.graph import connected_components
 
 
@@ -18,3 +19,12 @@ def test_components_of_long_chains(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "u LONG, v LONG")).count() == 0
+
+
+def test_rounds_copy_no_table_to_every_executor(spark):
+    edges = graph._undirected(spark.createDataFrame([("a", "b"), ("b", "c"), ("d", "e")], "u STRING, v STRING"))
+    for step in (graph._large_star, graph._small_star):
+        done = step(edges)
+        done.collect()
+        plan = done._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
