@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +83,17 @@ def _codes_array(seqs: pa.Array, k: int, canonical: bool = True) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), pa.array(codes, pa.int64()))
 
 
-def kmer_codes(seq: Column | str, k: int, canonical: bool = True) -> Column:
-    """Array of k-mer codes of one sequence, in position order (-1 = not ACGT).
+def _only_known(codes: pa.Array, known: np.ndarray) -> pa.Array:
+    """``codes`` with -1 in place of those that the sorted ``known`` lacks."""
+    values = codes.values.to_numpy(zero_copy_only=False)
+    at = np.searchsorted(known, values)
+    found = at < len(known)
+    found[found] = known[at[found]] == values[found]
+    return pa.ListArray.from_arrays(codes.offsets, pa.array(np.where(found, values, -1)))
+
+
+def kmer_codes(seq: Column | str, k: int, canonical: bool = True, among: Broadcast | None = None) -> Column:
+    """Array of k-mer codes of one sequence, in position order (-1 = not ACGT, or not ``among`` some sorted codes).
 
     ``seq`` must be upper case. Use it on sequences of bounded length (reads,
     or pieces from ``sequence_pieces``).
@@ -93,7 +103,8 @@ def kmer_codes(seq: Column | str, k: int, canonical: bool = True) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def codes(s: pa.Array) -> pa.Array:
-        return _codes_array(s, k, canonical)
+        found = _codes_array(s, k, canonical)
+        return found if among is None else _only_known(found, among.value["code"])
 
     return codes(F.col(seq) if isinstance(seq, str) else seq)
 
@@ -126,18 +137,20 @@ def _cut(df: DataFrame, k: int, keep: list[str], piece: int) -> DataFrame:
 
 
 def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],
-                    short: bool = False, pos_col: str = "pos", canonical: bool = True) -> DataFrame:
+                    short: bool = False, pos_col: str = "pos", canonical: bool = True,
+                    among: Broadcast | None = None) -> DataFrame:
     """One row per A/C/G/T k-mer of ``seq``: ``keep``, 0-based ``pos`` and ``code``.
 
     ``seq`` must already be upper case. ``short=True`` leaves sequences where they are that
     are short by nature (reads); long ones among them are still encoded in slices.
-    ``canonical=False`` tells a k-mer from its reverse complement.
+    ``canonical=False`` tells a k-mer from its reverse complement. ``among`` holds arrays of which
+    ``code`` is sorted; k-mers that are not in it are left out.
     """
     if short:
         base = whole_pieces(df, seq, k, keep, SLICE)
     else:
         base = sequence_pieces(df, seq, k, keep)
-    exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k, canonical)).alias("_i", "code"))
+    exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k, canonical, among)).alias("_i", "code"))
     return exploded.where(F.col("code") >= 0) \
         .select(*keep, (F.col("_off") + F.col("_i")).alias(pos_col), "code")
 

@@ -3,8 +3,8 @@
 Scale notes
 -----------
 * Contig k-mers are produced by the staged cut in ``functions.kmers`` and are
-  reduced by a join against the reference k-mers, which are counted first and
-  broadcast if they are few. The contig k-mers never are.
+  reduced to the reference k-mers, which are counted first and sent to every
+  task if they are few. The contig k-mers never are.
 * Reads are never shuffled as text: exact copies share the same record key
   and fingerprint, so they collapse inside the per-read vote aggregation.
 * For sketches and k-mer sets, the contigs of an isolate are brought together as
@@ -37,6 +37,8 @@ DEFAULT_MIN_CONTAINMENT = 0.8
 ALL = (1 << 63) - 1
 #: Hashes compared per pair, for each hash that pairs are found by.
 FINE = 20
+#: Most gene k-mers that are sent to every task, with 21 bytes each.
+SENT_KMERS = 1 << 21
 _PIECES = 32             # pieces of contigs hashed at once
 _WAITING = 1 << 20       # hashes kept before repeated and large ones are dropped
 
@@ -71,6 +73,59 @@ def taxon_owned_kmers(ref: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 # --- gene screen --------------------------------------------------------------
 
+def _gene_index(gk: DataFrame) -> dict[str, np.ndarray]:
+    """The gene k-mers as arrays sorted by code; ``first`` marks a gene's first place of each code."""
+    rows = gk.select("code", "gid", F.col("pos").cast("int").alias("pos")).toArrow()
+    code, gid, pos = (rows[c].to_numpy() for c in rows.column_names)
+    order = np.lexsort((pos, gid, code))
+    code, gid, pos = code[order], gid[order], pos[order]
+    first = np.ones(len(code), dtype=bool)
+    first[1:] = (code[1:] != code[:-1]) | (gid[1:] != gid[:-1])
+    return {"code": code, "gid": gid, "pos": pos, "first": first}
+
+
+def _present_genes(records: DataFrame, gk: DataFrame, k: int) -> DataFrame:
+    """(isolate, gid, _present, _covered): a gene's different k-mers in an isolate and the letters under them.
+
+    Tasks get the gene k-mers as arrays, a fraction of the size of the rows of a broadcast join.
+    """
+    sent = records.sparkSession.sparkContext.broadcast(_gene_index(gk))
+
+    def genes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = []
+        for batch in batches:
+            isolate = batch.column("isolate").slice(0, 1)
+            codes.append(np.unique(batch.column("code").to_numpy()))
+        codes, index = np.unique(np.concatenate(codes)), sent.value
+        start = np.searchsorted(index["code"], codes)
+        n = np.searchsorted(index["code"], codes, side="right") - start
+        rows = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        rows = rows[np.lexsort((index["pos"][rows], index["gid"][rows]))]
+        gid, pos = index["gid"][rows], index["pos"][rows].astype(np.int64)
+        last = np.append(gid[1:] != gid[:-1], True)
+        covered = np.where(last, k, np.minimum(k, np.append(pos[1:], 0) - pos))
+        genes = np.append(0, np.flatnonzero(last)[:-1] + 1)
+        yield pa.RecordBatch.from_arrays(
+            [isolate.take(pa.array(np.zeros(len(genes), dtype=np.int64))), pa.array(gid[genes]),
+             pa.array(np.add.reduceat(index["first"][rows].astype(np.int64), genes)),
+             pa.array(np.add.reduceat(covered, genes))], names=["isolate", "gid", "_present", "_covered"])
+
+    return canonical_kmers(records, "seq", k, ["isolate"], among=sent).select("isolate", "code").groupBy("isolate") \
+        .applyInArrow(genes_of, "isolate STRING, gid BIGINT, _present BIGINT, _covered BIGINT")
+
+
+def _present_genes_joined(records: DataFrame, gk: DataFrame, k: int) -> DataFrame:
+    """``_present_genes`` for more gene k-mers than a task can hold: both sides are shuffled."""
+    known = gk.select("code").distinct().hint("merge")
+    present = contig_kmers(records, k).join(known, "code").select("isolate", "code").distinct()
+    w = Window.partitionBy("isolate", "gid").orderBy("pos")
+    covered = present.join(gk.hint("merge"), "code").withColumn("_next", F.lead("pos").over(w)) \
+        .withColumn("_cov", F.when(F.col("_next").isNull(), F.lit(k).cast("bigint"))
+                    .otherwise(F.least(F.lit(k).cast("bigint"), F.col("_next") - F.col("pos"))))
+    return covered.groupBy("isolate", "gid").agg(
+        F.countDistinct("code").alias("_present"), F.sum("_cov").alias("_covered"))
+
+
 def kmer_gene_screen(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K,
                      min_containment: float = DEFAULT_MIN_CONTAINMENT) -> DataFrame:
     """Genes found in each isolate's assembly by shared k-mers.
@@ -84,17 +139,7 @@ def kmer_gene_screen(records: DataFrame, ref: DataFrame, k: int = DEFAULT_K,
     gk = materialise(gene_kmers(genes, k))
     info = genes.select("gid", "db", "gene", "length").join(
         gk.groupBy("gid").agg(F.countDistinct("code").alias("_gene_n")), "gid")
-    known = lookup(materialise(gk.select("code").distinct()))
-    # Dealt out by isolate once, which serves every step that follows.
-    present = contig_kmers(records, k).join(known, "code").select("isolate", "code") \
-        .repartition("isolate").distinct()
-    hits = present.join(lookup(gk), "code")
-    w = Window.partitionBy("isolate", "gid").orderBy("pos")
-    covered = hits.withColumn("_next", F.lead("pos").over(w)) \
-        .withColumn("_cov", F.when(F.col("_next").isNull(), F.lit(k).cast("bigint"))
-                    .otherwise(F.least(F.lit(k).cast("bigint"), F.col("_next") - F.col("pos"))))
-    per = covered.groupBy("isolate", "gid").agg(
-        F.countDistinct("code").alias("_present"), F.sum("_cov").alias("_covered"))
+    per = (_present_genes if gk.count() <= SENT_KMERS else _present_genes_joined)(records, gk, k)
     scored = per.join(lookup(materialise(info)), "gid").select(
         "isolate", "db", "gene",
         (F.col("_present") / F.col("_gene_n")).alias("containment"),

@@ -188,3 +188,20 @@ def test_gene_screen_never_broadcasts_contig_kmers(spark):
     plan = S.kmer_gene_screen(records(spark), ref, K)._jdf.queryExecution().sparkPlan().toString()
     # Joins copy their right side, the reference, or none.
     assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+
+
+def test_gene_kmers_are_not_joined_as_rows_unless_they_are_many(spark, monkeypatch):
+    genomes, _ = cohort()
+    base = "".join(genomes["2021-0000001"])
+    # A repeat inside a gene and two genes that share k-mers.
+    ref = spark.createDataFrame([("ncbi", "ncbi~~~g1~~~A1", base[100:300] + base[150:250]), ("ncbi", "ncbi~~~g2~~~A2", base[200:400]),
+                                 ("card", "card~~~g3~~~A3", "N" * 50)], "ref_set STRING, header STRING, seq STRING")
+
+    def screen():
+        found = S.kmer_gene_screen(records(spark), ref, K, 0.3)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        return plan.count("Join [code"), sorted(map(tuple, found.collect()))
+
+    joins, few = screen()
+    monkeypatch.setattr(S, "SENT_KMERS", 0)
+    assert joins == 0 and len(few) > 4 and screen() == (2, few)
