@@ -205,3 +205,10 @@ def test_gene_kmers_are_not_joined_as_rows_unless_they_are_many(spark, monkeypat
     joins, few = screen()
     monkeypatch.setattr(S, "SENT_KMERS", 0)
     assert joins == 0 and len(few) > 4 and screen() == (2, few)
+
+
+def test_distances_of_named_isolates_write_no_sketches(spark, monkeypatch):
+    want = sorted(map(tuple, S.sketch_distances(records(spark), K, 20).collect()))
+    monkeypatch.setattr(S, "stored", None)
+    names = records(spark).select("isolate")
+    assert want and sorted(map(tuple, S.sketch_distances(records(spark), K, 20, names).collect())) == want
