@@ -119,11 +119,11 @@ def _land(files: DataFrame, records, fields: str) -> DataFrame:
 
 
 def land_reads(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """One row per FASTQ record of ``files(path, isolate, mate)``."""
-    landed = _land(files.select("path", "isolate", "mate"), fastq_records,
-                   "record_no BIGINT, read_name STRING, seq STRING, qual STRING")
+    """One row per FASTQ record of ``files(path, isolate, mate)``, with further columns of ``files`` beside it."""
+    beside = [c for c in files.columns if c not in ("path", "isolate", "mate")]
+    landed = _land(files, fastq_records, "record_no BIGINT, read_name STRING, seq STRING, qual STRING")
     return landed.withColumnRenamed("path", "file_path") \
-        .select("isolate", "file_path", "mate", "record_no", "read_name", "seq", "qual")
+        .select("isolate", "file_path", "mate", "record_no", "read_name", "seq", "qual", *beside)
 
 
 def land_assemblies(spark: SparkSession, files: DataFrame) -> DataFrame:
