@@ -127,9 +127,11 @@ def land_reads(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 
 def land_assemblies(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """One row per FASTA record of ``files(path, isolate)``."""
-    landed = _land(files.select("path", "isolate"), fasta_records, "record_no INT, header STRING, seq STRING")
-    return landed.withColumnRenamed("path", "file_path").select("isolate", "file_path", "record_no", "header", "seq")
+    """One row per FASTA record of ``files(path, isolate)``, with further columns of ``files`` beside it."""
+    beside = [c for c in files.columns if c not in ("path", "isolate")]
+    landed = _land(files, fasta_records, "record_no INT, header STRING, seq STRING")
+    return landed.withColumnRenamed("path", "file_path") \
+        .select("isolate", "file_path", "record_no", "header", "seq", *beside)
 
 
 def land_text_reports(spark: SparkSession, files: DataFrame) -> DataFrame:
