@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoframe.plans.summary import both_summaries
-from isoframe.session import checkpoint_root
+from isoframe.session import checkpoint_root, lookup
 from isoframe.sources.tables import SCHEMAS, Tables
 from isoframe.streaming.upsert import read_if_exists, replace_keys
 
@@ -98,7 +98,8 @@ def refresh_summaries(spark: SparkSession, root: str, out: str) -> DataFrame:
         return changed
     manifest_ids = t.isolate_manifest.select("isolate").distinct()
     gone = changed.join(manifest_ids, "isolate", "left_anti")
-    for name, fresh in both_summaries(t, changed).items():
+    # Counted and copied to the inputs, which would else be moved to be reduced to the changed isolates.
+    for name, fresh in both_summaries(t, lookup(changed)).items():
         replace_keys(fresh, f"{out}/{name}", ["isolate"], delete=gone)
     current.write.mode("overwrite").parquet(f"{out}/digests")
     shared.write.mode("overwrite").parquet(f"{out}/shared_digests")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isoframe.operators import manifest
 from isoframe.plans import summary
 from isoframe.sources.tables import SCHEMAS, Tables, read_table
+from isoframe.streaming import incremental
 from isoframe.streaming.incremental import refresh_summaries
 from isoframe.streaming.upsert import read_maintained
 
@@ -51,7 +52,7 @@ def own_tables():
     """A copy of the smallest tables that a test may change."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in SCHEMAS:
-        shutil.copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"), root)
+        shutil.copyfile(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     return root
 
 
@@ -79,6 +80,15 @@ def test_refresh_follows_every_input(spark, own_tables):
     assert _rows(read_maintained(spark, f"{out}/detailed")) == _rows(summary.cohort_summary(Tables(spark, own_tables), "full"))
 
 
+def test_refresh_does_not_move_inputs_to_find_changed_isolates(spark, sf001, monkeypatch):
+    given = []
+    monkeypatch.setattr(incremental, "both_summaries", lambda t, isolates: given.append((t, isolates)) or {})
+    refresh_summaries(spark, sf001, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (t, isolates), = given
+    plan = t.read_records.join(isolates, "isolate", "left_semi")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
 def test_odd_reports_do_not_stop_the_cohort(spark, own_tables):
     isolate = read_table(spark, own_tables, "isolate_manifest").first().isolate
     typer = spark.createDataFrame([(isolate, "legsta", "f\ta\ta\ta_2\ta\nx\t1\t2\t3\t4", None)], SCHEMAS["typer_reports"])
