@@ -150,7 +150,8 @@ def canonical_kmers(df: DataFrame, seq: str, k: int, keep: list[str],
         base = whole_pieces(df, seq, k, keep, SLICE)
     else:
         base = sequence_pieces(df, seq, k, keep)
-    exploded = base.select(*keep, "_off", F.posexplode(kmer_codes("_seq", k, canonical, among)).alias("_i", "code"))
+    codes = kmer_codes("_seq", k, canonical, among) if among else kmer_codes("_seq", k, canonical)
+    exploded = base.select(*keep, "_off", F.posexplode(codes).alias("_i", "code"))
     return exploded.where(F.col("code") >= 0) \
         .select(*keep, (F.col("_off") + F.col("_i")).alias(pos_col), "code")
 
